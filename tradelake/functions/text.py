@@ -84,15 +84,19 @@ def _name_key_text(name: str | None) -> str | None:
     return text or None
 
 
-@pandas_udf("string")
-def exporter_name_key(names: pd.Series) -> pd.Series:
+def _name_keys(names: pd.Series) -> pd.Series:
+    return names.map(_name_key_text, na_action="ignore")
+
+
+def exporter_name_key(name: Column) -> Column:
     """Matching key of an exporter name: Unicode NFC, upper case, dots removed,
     white-space runs collapsed, trimmed; NULL when nothing is left.
 
-    Spark has no Unicode normalisation expression, so this one runs in
-    Arrow batches; callers apply it to distinct names, not to every line.
+    Spark has no Unicode normalisation expression, so this one runs as an
+    Arrow-batched pandas UDF; callers apply it to distinct names, not to
+    every line.
     """
-    return names.map(_name_key_text, na_action="ignore")
+    return pandas_udf(_name_keys, "string")(name)
 
 
 def company_label(name: Column) -> Column:

@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 from tradelake.functions.money import money_total
 from tradelake.schema import PERIOD
 
-USD = F.col("valor_fob_usd_num")
+USD = "valor_fob_usd_num"
 
 
 def monthly_totals(silver: DataFrame) -> DataFrame:
     """Total FOB value in USD per loaded month."""
-    return silver.groupBy(PERIOD).agg(money_total(USD).alias("total_fob_usd"))
+    return silver.groupBy(PERIOD).agg(money_total(F.col(USD)).alias("total_fob_usd"))
 
 
 def exporter_month_totals(silver: DataFrame) -> DataFrame:
     """FOB value per month and exporter, keyed on raw id and raw name together."""
     return silver.groupBy(PERIOD, "nit_exportador", "razon_social_exportador").agg(
-        money_total(USD).alias("total_fob")
+        money_total(F.col(USD)).alias("total_fob")
     )
 
 
 def destination_month_totals(silver: DataFrame) -> DataFrame:
     """FOB value per month and raw destination country."""
-    return silver.groupBy(PERIOD, "pais_destino_final").agg(money_total(USD).alias("total_fob"))
+    return silver.groupBy(PERIOD, "pais_destino_final").agg(money_total(F.col(USD)).alias("total_fob"))
 
 
 def dim_exporter(rows: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def dim_product(silver: DataFrame) -> DataFrame:
 def hs2_month_totals(silver: DataFrame) -> DataFrame:
     """FOB value and line count per month and tariff chapter."""
     return silver.groupBy(PERIOD, tariff_chapter(F.col("subpartida")).alias("hs2")).agg(
-        money_total(USD).alias("total_fob"), F.count(F.lit(1)).alias("lines")
+        money_total(F.col(USD)).alias("total_fob"), F.count(F.lit(1)).alias("lines")
     )
 
 
