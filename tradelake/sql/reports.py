@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tradelake.sql.silver import money, money_total, with_catalog, with_lenient, with_silver
+from tradelake.sql.silver import FILE_CATALOG_SQL, money, money_total, strict_number, with_catalog, with_lenient, with_silver
 
 _USD = money_total("valor_fob_usd_num")
 
@@ -295,3 +295,47 @@ SELECT n.source_name, n.first_file_id, n.last_file_id,
 FROM names n LEFT JOIN fc USING (source_name) LEFT JOIN sc USING (source_name)
   LEFT JOIN of USING (source_name) LEFT JOIN os USING (source_name)
 """)
+
+# --- storage-backed jobs -------------------------------------------------------
+
+INGEST_INCOMING_FILES_SQL = with_catalog("""
+SELECT file_id, source_name, yyyymm,
+  CASE WHEN reject_reason IS NULL THEN y || '-' || m END AS friendly_label,
+  reject_reason, sha256(content) AS checksum_sha256, CAST(octet_length(content) AS BIGINT) AS size_bytes,
+  sheets_error
+FROM catalog WHERE listed AND unseen
+""")
+
+LAND_RAW_FILES_SQL = with_catalog("""
+SELECT file_id, 'bronze/ingest_month=' || yyyymm || '/' || source_name AS dest_path,
+  CAST(octet_length(content) AS BIGINT) AS size_bytes, sha256(content) AS checksum_sha256
+FROM catalog WHERE accepted AND unseen
+""")
+
+SILVER_TO_GOLD_SQL = with_silver("SELECT count(*) AS rows_silver FROM silver")
+
+STREAMING_MONTHLY_TOTALS_SQL = with_silver(
+    f"SELECT ingest_month, count(*) AS lines, {_USD} AS total_fob_usd FROM silver GROUP BY 1"
+)
+
+# Default reload month: the latest month with a name delivered twice, else the latest month.
+RELOAD_MONTH_SQL = f"""
+WITH catalog AS ({FILE_CATALOG_SQL}),
+target AS (
+  SELECT coalesce(
+    (SELECT max(yyyymm) FROM (SELECT yyyymm FROM catalog WHERE accepted GROUP BY yyyymm, source_name HAVING count(*) > 1)),
+    (SELECT max(yyyymm) FROM catalog WHERE accepted)) AS month
+), latest AS (
+  SELECT arg_max(file_id, (arrival_ts, file_id)) AS file_id
+  FROM catalog WHERE accepted AND yyyymm = (SELECT month FROM target) GROUP BY source_name
+), counted AS (
+  SELECT file_id, yyyymm FROM catalog WHERE counted AND yyyymm <> (SELECT month FROM target)
+  UNION ALL
+  SELECT c.file_id, c.yyyymm FROM catalog c JOIN latest USING (file_id)
+  WHERE NOT c.sheets_error AND NOT c.header_collision
+), lines AS (
+  SELECT c.yyyymm AS ingest_month, {strict_number("l.valor_fob_usd")} AS usd
+  FROM declaration_lines l JOIN counted c USING (file_id)
+)
+SELECT ingest_month, count(*) AS rows, {money_total("usd")} AS total_fob_usd FROM lines GROUP BY 1
+"""

@@ -9,7 +9,7 @@ _NAME = r"^[0-9]+_Exportaciones_([0-9]{4})_([A-Za-zÁÉÍÓÚáéíóúÑñ]+)\.
 _MONTH_CASE = "CASE word " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in MONTH_NUMBERS.items()) + " END"
 
 
-def _strict(c: str) -> str:
+def strict_number(c: str) -> str:
     t = f"regexp_replace(replace({c}, ',', ''), '^\\s+|\\s+$', '', 'g')"
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
@@ -80,9 +80,9 @@ lines AS (
   FROM declaration_lines l JOIN catalog c ON l.file_id = c.file_id AND c.counted
 )
 SELECT file_id, {", ".join(RAW_COLUMNS)},
-  {_strict("valor_fob_usd")} AS valor_fob_usd_num,
-  {_strict("valor_fob_pesos")} AS valor_fob_pesos_num,
-  {_strict("cantidad_unidades_fisicas")} AS cantidad_unidades_fisicas_num,
+  {strict_number("valor_fob_usd")} AS valor_fob_usd_num,
+  {strict_number("valor_fob_pesos")} AS valor_fob_pesos_num,
+  {strict_number("cantidad_unidades_fisicas")} AS cantidad_unidades_fisicas_num,
   {_date("fecha_declaracion_exportacion")} AS fecha_declaracion_exportacion_parsed,
   ingest_month,
   sha256(concat_ws('||', {", ".join(_enc(c) for c in [*sorted(RAW_COLUMNS), "ingest_month"])})) AS row_hash
@@ -128,9 +128,9 @@ def money_total(c: str) -> str:
 
 PARSE_FOB_NUMBERS_SQL = f"""
 SELECT file_id,
-  valor_fob_usd, {_strict("valor_fob_usd")} AS valor_fob_usd_num,
-  valor_fob_pesos, {_strict("valor_fob_pesos")} AS valor_fob_pesos_num,
-  cantidad_unidades_fisicas, {_strict("cantidad_unidades_fisicas")} AS cantidad_unidades_fisicas_num
+  valor_fob_usd, {strict_number("valor_fob_usd")} AS valor_fob_usd_num,
+  valor_fob_pesos, {strict_number("valor_fob_pesos")} AS valor_fob_pesos_num,
+  cantidad_unidades_fisicas, {strict_number("cantidad_unidades_fisicas")} AS cantidad_unidades_fisicas_num
 FROM declaration_lines
 """
 
