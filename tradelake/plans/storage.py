@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.runtime import checkpoint_dir
@@ -78,20 +79,25 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_months(df: DataFrame, path: str, partition: str = PERIOD, max_records_per_file: int = 5_000_000) -> None:
+def write_months(df: DataFrame, path: str, partition: str = PERIOD, max_records_per_file: int = 5_000_000) -> set[str]:
     """Replace the partitions present in ``df``; other partitions stay untouched.
 
     A rebalance hint lets adaptive execution split a heavy month across
-    several files and merge small ones, instead of one task per month.
+    several files and merge small ones, instead of one task per month. The
+    partitions written are observed during the write itself (no second pass
+    over ``df``) and returned.
     """
+    seen = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(seen, F.collect_set(F.col(partition).cast("string")).alias("values"))
     (
-        df.hint("rebalance", partition)
+        observed.hint("rebalance", partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition)
         .parquet(path)
     )
+    return set(seen.get.get("values") or [])
 
 
 def clear_months(spark: SparkSession, path: str, schema: StructType, months: list[str], partition: str = PERIOD) -> None:
@@ -127,8 +133,6 @@ def replace_months(
     Months with rows are rewritten by dynamic overwrite; months left without
     rows are cleared. The list of months is small (calendar-bounded).
     """
-    written = {r[0] for r in df.select(partition).distinct().collect()}
-    if written:
-        write_months(df, path, partition)
+    written = write_months(df, path, partition)
     stale = [m for m in months if m not in written and path_exists(spark, f"{path}/{partition}={m}")]
     clear_months(spark, path, schema, stale, partition)

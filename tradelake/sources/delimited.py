@@ -1,0 +1,78 @@
+"""Pipe-delimited delivery files.
+
+Files of one month may list their columns in different orders, so files are
+grouped by their normalised header and each group is read with an explicit
+positional schema, then renamed by header and unioned by name. Quoted fields
+may hold the separator, doubled quotes and line breaks (RFC 4180), so the
+reader runs in multi-line mode with ``"`` as both quote and escape.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tradelake.functions.text import normalise_header
+from tradelake.schema import RAW_COLUMNS
+
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": "|",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "mode": "PERMISSIVE",
+}
+
+
+def _base_name(path: F.Column) -> F.Column:
+    return F.url_decode(F.regexp_extract(path, r"[^/]*$", 0))
+
+
+def header_layouts(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """(file_id, path, normalised column names in position order) per file."""
+    named = headers.dropDuplicates(["file_id", "position"]).withColumn("name", normalise_header(F.col("header")))
+    layout = named.groupBy("file_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "name"))), lambda c: c["name"]).alias("columns")
+    )
+    return files.select("file_id", "path").join(layout, "file_id")
+
+
+def scan_delimited(spark: SparkSession, layouts: DataFrame, columns: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
+    """Read delimited files into rows of text with file_id and ``columns``.
+
+    ``layouts`` has one row per file: file_id, path and its normalised
+    column names in position order. The layout list is file metadata (one
+    row per file); lines are only ever read by Spark. Columns missing from a
+    file are NULL; when two header cells normalise to the same name, the
+    first position is used. File base names must be unique within a call.
+    """
+    groups: dict[tuple[str, ...], list[tuple[int, str]]] = defaultdict(list)
+    for row in layouts.select("file_id", "path", "columns").collect():
+        groups[tuple(row["columns"])].append((row["file_id"], row["path"]))
+    schema_out = StructType([StructField("file_id", LongType()), *[StructField(c, StringType()) for c in columns]])
+    result = spark.createDataFrame([], schema_out)
+    for layout, members in groups.items():
+        positional = StructType([StructField(f"c{i}", StringType()) for i in range(len(layout))])
+        read = spark.read.options(**CSV_OPTIONS).schema(positional).csv([p for _, p in members])
+        first_position = {}
+        for i, name in enumerate(layout):
+            first_position.setdefault(name, i)
+        ids = spark.createDataFrame(
+            [(fid, path.rstrip("/").rsplit("/", 1)[-1]) for fid, path in members], "file_id long, _name string"
+        )
+        named = read.withColumn("_name", _base_name(F.col("_metadata.file_path"))).join(F.broadcast(ids), "_name")
+        result = result.unionByName(
+            named.select(
+                "file_id",
+                *[
+                    (F.col(f"c{first_position[c]}") if c in first_position else F.lit(None).cast("string")).alias(c)
+                    for c in columns
+                ],
+            )
+        )
+    return result

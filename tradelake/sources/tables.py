@@ -40,4 +40,18 @@ def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     lines = spark.read.parquet(f"{folder}/declaration_lines.parquet").select(
         "file_id", *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS]
     )
-    return Deliveries(files=files, headers=headers, lines=lines)
+    return Deliveries(files=files, headers=headers, lines=spread_small_scan(lines))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    A large table already arrives in many splits and is returned as is; a
+    table stored as one small file would otherwise run all per-line parsing
+    and hashing in a single task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
