@@ -106,7 +106,8 @@ def refresh_gold(silver_months: DataFrame, lake: Lake, months: list[str], run_ts
     """Refresh the month-partitioned report tables for ``months`` and rebuild
     the dimensions.
 
-    The exporter and country dimensions are rebuilt from the (small) monthly
+    Rows are stored sorted within each file by value, descending. The
+    exporter and country dimensions are rebuilt from the (small) monthly
     report tables, the product dimension from silver's subheading column.
     """
     spark = silver_months.sparkSession
@@ -117,7 +118,9 @@ def refresh_gold(silver_months: DataFrame, lake: Lake, months: list[str], run_ts
     }
     for name, build in builders.items():
         schema = GOLD_MONTH_TABLES[name]
-        replace_months(spark, build(silver_months).select(*schema.fieldNames()), lake.gold(name), schema, months)
+        value = "total_fob_usd" if name == "monthly_totals" else "total_fob"
+        rows = build(silver_months).select(*schema.fieldNames()).sortWithinPartitions(PERIOD, F.desc_nulls_last(value))
+        replace_months(spark, rows, lake.gold(name), schema, months)
     exporter_month = read_table(spark, lake.gold("exporter_month_totals"), EXPORTER_MONTH_SCHEMA)
     marts.dim_exporter_with_month(exporter_month).write.mode("overwrite").parquet(lake.gold("dim_exporter"))
     destination_month = read_table(spark, lake.gold("destination_month_totals"), DESTINATION_MONTH_SCHEMA)
