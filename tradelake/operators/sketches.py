@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.numbers import is_finite
@@ -41,11 +41,12 @@ def approx_top_products(silver: DataFrame, min_share: float = 0.01) -> DataFrame
 
     One scan: a partial aggregation per task reduces lines to one row per
     subheading before the shuffle, so the counts are exact (zero error) at
-    the cost of a count-per-key table bounded by the number of codes.
+    the cost of a count-per-key table bounded by the number of codes. The
+    line total N is a scalar subquery over that table.
     """
     counts = silver.where(F.col("subpartida").isNotNull()).groupBy("subpartida").agg(
         F.count(F.lit(1)).alias("approx_lines")
     )
-    total = F.sum("approx_lines").over(Window.partitionBy())
+    total = counts.agg(F.sum("approx_lines")).scalar()
     shares = counts.select("subpartida", "approx_lines", (F.col("approx_lines") / total).alias("share"))
     return shares.where(F.col("share") >= min_share)

@@ -97,7 +97,11 @@ def write_months(df: DataFrame, path: str, partition: str = PERIOD, max_records_
         .partitionBy(partition)
         .parquet(path)
     )
-    return set(seen.get.get("values") or [])
+    try:
+        return set(seen.get.get("values") or [])
+    except Exception:
+        # An input Spark proves empty at planning time runs no job, so nothing was observed.
+        return {r[0] for r in df.select(F.col(partition).cast("string")).distinct().collect()}
 
 
 def clear_months(spark: SparkSession, path: str, schema: StructType, months: list[str], partition: str = PERIOD) -> None:

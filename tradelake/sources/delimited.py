@@ -65,7 +65,7 @@ def scan_delimited(spark: SparkSession, layouts: DataFrame, columns: tuple[str,
         ids = spark.createDataFrame(
             [(fid, path.rstrip("/").rsplit("/", 1)[-1]) for fid, path in members], "file_id long, _name string"
         )
-        named = read.withColumn("_name", _base_name(F.col("_metadata.file_path"))).join(F.broadcast(ids), "_name")
+        named = read.withColumn("_name", _base_name(F.col("_metadata.file_path"))).join(ids, "_name")
         result = result.unionByName(
             named.select(
                 "file_id",
