@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,7 @@ def ingest_new_files(
     """Land the accepted new files and return their manifest rows (not yet written)."""
     spark = deliveries.files.sparkSession
     catalog = file_catalog(deliveries.files, deliveries.headers, incoming_dir)
-    new = reliable_checkpoint(landing.new_listed_files(catalog, landing.read_manifest(spark, lake)))
+    new = landing.new_listed_files(catalog, landing.read_manifest(spark, lake))
     to_land = new.where("accepted").select("file_id", "yyyymm", "source_name").join(
         deliveries.files.select("file_id", "content"), "file_id"
     )
@@ -116,19 +117,46 @@ def refresh_gold(silver_months: DataFrame, lake: Lake, months: list[str], run_ts
         "exporter_month_totals": marts.exporter_month_totals,
         "destination_month_totals": marts.destination_month_totals,
     }
-    for name, build in builders.items():
+
+    def month_table(name: str) -> Callable[[], None]:
         schema = GOLD_MONTH_TABLES[name]
         value = "total_fob_usd" if name == "monthly_totals" else "total_fob"
-        rows = build(silver_months).select(*schema.fieldNames()).sortWithinPartitions(PERIOD, F.desc_nulls_last(value))
-        replace_months(spark, rows, lake.gold(name), schema, months)
-    exporter_month = read_table(spark, lake.gold("exporter_month_totals"), EXPORTER_MONTH_SCHEMA)
-    marts.dim_exporter_with_month(exporter_month).write.mode("overwrite").parquet(lake.gold("dim_exporter"))
-    destination_month = read_table(spark, lake.gold("destination_month_totals"), DESTINATION_MONTH_SCHEMA)
-    marts.dim_country(destination_month).write.mode("overwrite").parquet(lake.gold("dim_country"))
+        rows = builders[name](silver_months).select(*schema.fieldNames()).sortWithinPartitions(PERIOD, F.desc_nulls_last(value))
+        return lambda: replace_months(spark, rows, lake.gold(name), schema, months)
+
+    run_concurrently([month_table(name) for name in builders])
+
+    def exporter_dim() -> None:
+        exporter_month = read_table(spark, lake.gold("exporter_month_totals"), EXPORTER_MONTH_SCHEMA)
+        marts.dim_exporter_with_month(exporter_month).write.mode("overwrite").parquet(lake.gold("dim_exporter"))
+
+    def country_dim() -> None:
+        destination_month = read_table(spark, lake.gold("destination_month_totals"), DESTINATION_MONTH_SCHEMA)
+        marts.dim_country(destination_month).write.mode("overwrite").parquet(lake.gold("dim_country"))
+
     all_silver = read_table(spark, lake.silver, SILVER_SCHEMA)
-    marts.dim_product(all_silver).write.mode("overwrite").parquet(lake.gold("dim_product"))
-    record = all_silver.agg(F.count(F.lit(1)).alias("rows_silver")).withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
-    record.write.mode("overwrite").json(lake.runs("silver_to_gold"))
+
+    def product_dim() -> None:
+        marts.dim_product(all_silver).write.mode("overwrite").parquet(lake.gold("dim_product"))
+
+    def run_record() -> None:
+        record = all_silver.agg(F.count(F.lit(1)).alias("rows_silver")).withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+        record.write.mode("overwrite").json(lake.runs("silver_to_gold"))
+
+    run_concurrently([exporter_dim, country_dim, product_dim, run_record])
+
+
+def run_concurrently(tasks: list[Callable[[], None]]) -> None:
+    """Run independent Spark writes as concurrent jobs from driver threads.
+
+    The jobs share the executors; on a large cluster each already fills it,
+    on small inputs this removes the per-job latency from the critical path.
+    The first failure is raised after all tasks finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        for future in futures:
+            future.result()
 
 
 def load(

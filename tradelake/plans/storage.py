@@ -140,3 +140,34 @@ def replace_months(
     written = write_months(df, path, partition)
     stale = [m for m in months if m not in written and path_exists(spark, f"{path}/{partition}={m}")]
     clear_months(spark, path, schema, stale, partition)
+
+
+def read_month(spark: SparkSession, path: str, schema: StructType, month: str, partition: str = PERIOD) -> DataFrame:
+    """One month of a month-partitioned table; the filter prunes partitions at listing time."""
+    return read_table(spark, path, schema).where(F.col(partition) == F.lit(month))
+
+
+def load_gold_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame | None]:
+    """The stored report tables, lazily; a table that was never written is None,
+    so an analysis that needs it can be skipped."""
+    from tradelake.plans.tables import (
+        DESTINATION_MONTH_SCHEMA,
+        DIM_COUNTRY_SCHEMA,
+        DIM_EXPORTER_SCHEMA,
+        DIM_PRODUCT_SCHEMA,
+        EXPORTER_MONTH_SCHEMA,
+        MONTHLY_TOTALS_SCHEMA,
+    )
+
+    schemas = {
+        "monthly_totals": MONTHLY_TOTALS_SCHEMA,
+        "exporter_month_totals": EXPORTER_MONTH_SCHEMA,
+        "destination_month_totals": DESTINATION_MONTH_SCHEMA,
+        "dim_exporter": DIM_EXPORTER_SCHEMA,
+        "dim_country": DIM_COUNTRY_SCHEMA,
+        "dim_product": DIM_PRODUCT_SCHEMA,
+    }
+    return {
+        name: spark.read.schema(schema).parquet(lake.gold(name)) if path_exists(spark, lake.gold(name)) else None
+        for name, schema in schemas.items()
+    }
