@@ -106,3 +106,13 @@ def test_concentration_alert_needs_an_earlier_month(spark):
     shares = spark.createDataFrame([("202401", 0.5), ("202403", 0.6), ("202404", None)], "ingest_month string, top10_share double")
     rows = [(r.ingest_month, r.alert) for r in exporters.concentration_alert(shares).orderBy("ingest_month").collect()]
     assert rows == [("202403", True), ("202404", False)]
+
+
+def test_cluster_totals_sum_spelling_variants(spark):
+    schema = "ingest_month string, nit_exportador string, razon_social_exportador string, valor_fob_usd_num double"
+    rows = [("202401", "1", "Acme S.A.", 10.0), ("202401", "1.0", "ACME SA", 5.0), ("202401", "2", "acme  sa", 1.0),
+            ("202401", "", "Other", 7.0), ("202401", "3", None, 2.0)]
+    silver = spark.createDataFrame(rows, schema)
+    clusters = exporters.exporter_identity_clusters(silver)
+    got = {r.cluster_id: (r.ids_seen, r.total_fob) for r in exporters.exporter_cluster_month_totals(silver, clusters).collect()}
+    assert got == {"1": (2, 16.0), "3": (1, 2.0), None: (0, 7.0)}

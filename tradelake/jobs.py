@@ -234,3 +234,18 @@ def approx_line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_products(_silver(spark, folder))
+
+
+# --- further reports -------------------------------------------------------------
+
+def customs_office_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.customs_office_month_totals(_silver(spark, folder))
+
+
+def transport_mode_month_share(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.transport_mode_month_share(_silver(spark, folder))
+
+
+def exporter_cluster_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _silver(spark, folder)
+    return exporters.exporter_cluster_month_totals(silver, exporters.exporter_identity_clusters(silver))

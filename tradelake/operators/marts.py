@@ -84,3 +84,24 @@ def period_parts(table: DataFrame) -> DataFrame:
     return table.withColumn("year", F.substring(PERIOD, 1, 4).cast("int")).withColumn(
         "month", F.substring(PERIOD, 5, 2).cast("int")
     )
+
+
+def customs_office_month_totals(silver: DataFrame) -> DataFrame:
+    """FOB value and lines per month and raw customs office text."""
+    return silver.groupBy(PERIOD, "aduana").agg(money_total(F.col(USD)).alias("total_fob"), F.count(F.lit(1)).alias("lines"))
+
+
+def transport_mode_month_share(silver: DataFrame) -> DataFrame:
+    """Per month and transport mode (raw text): FOB value and its share of the month.
+
+    The month total is a second, month-keyed aggregate over the (small)
+    per-mode rows, joined back on the month.
+    """
+    per_mode = silver.groupBy(PERIOD, "modo_transporte").agg(F.sum(F.col(USD).try_cast("decimal(38,4)")).alias("_t"))
+    per_month = per_mode.groupBy(PERIOD).agg(F.sum("_t").alias("_m"))
+    return per_mode.join(per_month, PERIOD).select(
+        PERIOD,
+        "modo_transporte",
+        F.col("_t").cast("double").alias("total_fob"),
+        F.when(F.col("_m") != 0, F.col("_t").cast("double") / F.col("_m").cast("double")).alias("share"),
+    )

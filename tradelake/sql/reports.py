@@ -339,3 +339,15 @@ target AS (
 )
 SELECT ingest_month, count(*) AS rows, {money_total("usd")} AS total_fob_usd FROM lines GROUP BY 1
 """
+
+CUSTOMS_OFFICE_MONTH_TOTALS_SQL = with_silver(
+    f"SELECT ingest_month, aduana, {_USD} AS total_fob, count(*) AS lines FROM silver GROUP BY 1, 2"
+)
+
+TRANSPORT_MODE_MONTH_SHARE_SQL = with_silver(f"""
+, m AS (SELECT ingest_month, modo_transporte, sum({money("valor_fob_usd_num")}) AS t FROM silver GROUP BY 1, 2)
+SELECT ingest_month, modo_transporte, CAST(t AS DOUBLE) AS total_fob,
+  CASE WHEN sum(t) OVER (PARTITION BY ingest_month) <> 0
+       THEN CAST(t AS DOUBLE) / CAST(sum(t) OVER (PARTITION BY ingest_month) AS DOUBLE) END AS share
+FROM m
+""")
