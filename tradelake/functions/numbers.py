@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with at most one point, optional exponent.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# NaN and Infinity, any case, optionally signed.
-_SPECIAL_NUMBER = r"(?i)^[+-]?(nan|infinity)$"
-# Leading or trailing white space.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Text accepted as a number once commas are dropped: optional outer white
+# space around either a plain decimal (optional sign, digits with at most one
+# point, optional exponent) or NaN/Infinity in any case, optionally signed.
+_READABLE_NUMBER = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|infinity))\s*$"
 
 # A lenient amount token: optional sign, digits, optional point, at least one digit.
 LENIENT_TOKEN = r"[-+]?[0-9]*[.]?[0-9]+"
@@ -21,12 +19,12 @@ def strict_number(text: Column) -> Column:
 
     Only a plain decimal number (with optional exponent) or NaN/Infinity is
     accepted, with surrounding white space ignored; anything else is NULL.
-    The pattern guard keeps the result independent of the engine's cast
-    quirks (suffixes such as ``5d``, ``inf``, digit separators).
+    One pattern guard keeps the result independent of the engine's cast
+    quirks (suffixes such as ``5d``, ``inf``, digit separators); the cast
+    itself trims the outer white space.
     """
-    cleaned = F.regexp_replace(F.replace(text, F.lit(","), F.lit("")), _EDGE_SPACE, "")
-    readable = cleaned.rlike(_PLAIN_NUMBER) | cleaned.rlike(_SPECIAL_NUMBER)
-    return F.when(readable, cleaned.try_cast("double"))
+    cleaned = F.replace(text, F.lit(","), F.lit(""))
+    return F.when(cleaned.rlike(_READABLE_NUMBER), cleaned.try_cast("double"))
 
 
 def lenient_tokens(text: Column) -> Column:
