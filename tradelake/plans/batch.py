@@ -33,6 +33,7 @@ from tradelake.plans.tables import (
 )
 from tradelake.runtime import reliable_checkpoint
 from tradelake.schema import PERIOD, SILVER_COLUMNS
+from tradelake.sources.decoded import bronze_files, deliveries_from_files
 from tradelake.sources.incoming import file_catalog
 from tradelake.sources.tables import Deliveries
 
@@ -172,6 +173,8 @@ def load(
 
     Touched months (periods of newly accepted files) are rebuilt from all
     their counted files: those recorded in the manifest plus this batch's.
+    When ``deliveries.lines`` is None (a real incoming folder), the lines of
+    those files are decoded from their landed bronze copies.
     """
     spark = deliveries.files.sparkSession
     batch_id = batch_id or f"b{_now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -184,7 +187,12 @@ def load(
     if months:
         manifest = landing.read_manifest(spark, lake).unionByName(new_rows.select(*landing.MANIFEST_SCHEMA.fieldNames()))
         counted = landing.counted_from_manifest(manifest)
-        silver_months = rebuild_silver(deliveries.lines, counted, lake, months, run_ts)
+        lines = deliveries.lines
+        if lines is None:
+            names = manifest.select("file_id", "source_name")
+            landed = bronze_files(spark, lake.bronze, counted.join(names, "file_id"), months)
+            lines = deliveries_from_files(landed).lines
+        silver_months = rebuild_silver(lines, counted, lake, months, run_ts)
         _notify(on_stage, "silver", batch_id)
         if quarantine:
             write_quarantine(silver_months, lake, months)

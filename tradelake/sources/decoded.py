@@ -81,3 +81,20 @@ def deliveries_from_files(files: DataFrame) -> Deliveries:
 
     lines = data.select("file_id", *[column(c) for c in RAW_COLUMNS])
     return Deliveries(files=files, headers=headers, lines=lines)
+
+
+def bronze_files(spark, bronze_root: str, counted: DataFrame, months: list[str]) -> DataFrame:
+    """Landed bytes of the counted files of ``months``, in the file-table shape.
+
+    ``counted`` has file_id, ingest_month and source_name. Files are matched
+    by month folder and base name, which are unique within bronze.
+    """
+    folders = [f"{bronze_root}/ingest_month={m}" for m in months]
+    landed = spark.read.format("binaryFile").option("basePath", bronze_root).load(folders).select(
+        F.regexp_extract("path", r"ingest_month=([0-9]{6})/", 1).alias("_month"),
+        F.url_decode(F.regexp_extract("path", r"[^/]*$", 0)).alias("source_name"),
+        "content",
+    )
+    return counted.join(
+        landed, (counted["ingest_month"] == landed["_month"]) & (counted["source_name"] == landed["source_name"])
+    ).select("file_id", counted["source_name"], "content")

@@ -23,8 +23,14 @@ def name_from_path(path: F.Column) -> F.Column:
 
 
 def is_listed(path: F.Column, incoming_dir: str) -> F.Column:
-    """True for a file lying directly in ``incoming_dir`` with a data suffix."""
+    """True for a file lying directly in ``incoming_dir`` with a data suffix.
+
+    A local path reported with a ``file:`` scheme matches the same folder
+    given without one.
+    """
     folder = incoming_dir.rstrip("/") + "/"
+    if not folder.startswith("file:"):
+        path = F.regexp_replace(path, r"^file:(//)?", "")
     name = name_from_path(path)
     direct = path.startswith(folder) & ~F.substring(path, len(folder) + 1, 1 << 20).contains("/")
     suffix = F.lower(name)

@@ -22,6 +22,7 @@ from tradelake.operators.silver import clean_lines
 from tradelake.plans import batch, landing
 from tradelake.plans.storage import Lake, path_exists
 from tradelake.schema import PERIOD
+from tradelake.sources.decoded import deliveries_from_files
 from tradelake.sources.incoming import file_catalog
 from tradelake.sources.tables import Deliveries
 
@@ -52,8 +53,8 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def incremental_load(
     files: DataFrame,
-    headers: DataFrame,
-    lines: DataFrame,
+    headers: DataFrame | None,
+    lines: DataFrame | None,
     lake: Lake,
     checkpoint: str,
     incoming_dir: str,
@@ -67,13 +68,18 @@ def incremental_load(
     tables are refreshed for those months only, and the manifest is written
     last. A first delivery of a name wins; later deliveries are never new.
     Runs until the stream has no more input (``availableNow``).
+
+    For a real incoming folder pass ``headers=None, lines=None``: each
+    batch's header cells are decoded from its files' bytes, and a touched
+    month's lines from its landed bronze files.
     """
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         records = batch_df.persist()
         try:
+            batch_headers = headers if headers is not None else deliveries_from_files(records).headers
             batch.load(
-                Deliveries(files=records, headers=headers, lines=lines),
+                Deliveries(files=records, headers=batch_headers, lines=lines),
                 lake,
                 incoming_dir,
                 batch_id=f"e{epoch_id:09d}",
