@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tradelake.functions.text import normalise_header
+from tradelake.runtime import reliable_checkpoint
 from tradelake.schema import RAW_COLUMNS
 from tradelake.sources.tables import Deliveries
-from tradelake.sources.workbook import decode_workbook
+from tradelake.sources.workbook import decode_workbook, workbook_sheet_names
 
 DECODED_SCHEMA = StructType(
     [
@@ -43,6 +44,10 @@ def _decode(rows: Iterable) -> Iterator[tuple]:
         content = bytes(row.content or b"")
         name = (row.source_name or "").lower()
         if name.endswith(".xlsx"):
+            sheets = workbook_sheet_names(content)
+            if sheets is None:
+                continue
+            yield (row.file_id, -1, sheets)
             for _, _, _, number, cells, error in decode_workbook(str(row.file_id), content, True, None):
                 if error is None:
                     yield (row.file_id, number, cells)
@@ -58,14 +63,18 @@ def deliveries_from_files(files: DataFrame) -> Deliveries:
     """Header cells and lines decoded from the ``content`` of each file.
 
     ``files`` has the file-table shape (file_id, source_name, ..., content).
-    Unreadable files yield no rows. Lines are matched to column names by the
+    The returned files carry the sheet names read from each workbook (NULL
+    for an unreadable workbook and for other files). Unreadable files yield
+    no rows. The decoded rows are checkpointed, so each file is decoded once. Lines are matched to column names by the
     normalised header (first position wins when names repeat); columns a
     file lacks are NULL.
     """
     spark = files.sparkSession
-    decoded = spark.createDataFrame(
-        files.select("file_id", "source_name", "content").rdd.mapPartitions(_decode), DECODED_SCHEMA
+    decoded_all = reliable_checkpoint(
+        spark.createDataFrame(files.select("file_id", "source_name", "content").rdd.mapPartitions(_decode), DECODED_SCHEMA)
     )
+    sheets = decoded_all.where(F.col("row_number") == -1).select("file_id", F.col("cells").alias("_sheets"))
+    decoded = decoded_all.where(F.col("row_number") >= 0)
     first = decoded.groupBy("file_id").agg(F.min("row_number").alias("_header_row"))
     marked = decoded.join(first, "file_id")
     header_rows = marked.where(F.col("row_number") == F.col("_header_row"))
@@ -80,7 +89,8 @@ def deliveries_from_files(files: DataFrame) -> Deliveries:
         return F.when(position > 0, F.try_element_at("cells", position.cast("int"))).alias(name)
 
     lines = data.select("file_id", *[column(c) for c in RAW_COLUMNS])
-    return Deliveries(files=files, headers=headers, lines=lines)
+    with_sheets = files.join(sheets, "file_id", "left").withColumn("sheet_names", F.col("_sheets")).drop("_sheets")
+    return Deliveries(files=with_sheets.select(*files.columns), headers=headers, lines=lines)
 
 
 def bronze_files(spark, bronze_root: str, counted: DataFrame, months: list[str]) -> DataFrame:

@@ -13,6 +13,9 @@ from tradelake.functions.hashing import file_digest
 from tradelake.functions.periods import file_period
 from tradelake.functions.text import normalise_header
 
+# Fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # File suffixes the folder listing picks up, compared without case.
 LISTED_SUFFIXES = (".xlsx", ".csv", ".parquet")
 
@@ -205,6 +208,7 @@ def incoming_folder_stream(spark: SparkSession, incoming_dir: str, files_per_bat
     """
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", "3650d")
     )

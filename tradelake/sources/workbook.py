@@ -161,6 +161,14 @@ def _rows(zf, path, strings, dates, epoch_1904, limit) -> Iterator[tuple[int, li
                 return
 
 
+def workbook_sheet_names(content: bytes) -> list[str] | None:
+    """Sheet names of a readable workbook in order; None when it cannot be read."""
+    try:
+        return [name for name, _ in _sheets(zipfile.ZipFile(io.BytesIO(content)))]
+    except Exception:
+        return None
+
+
 def decode_workbook(path: str, content: bytes, first_sheet_only: bool, max_rows: int | None) -> Iterator[tuple]:
     """Rows (path, sheet_index, sheet_name, row_number, cells, error) of one workbook.
 

@@ -70,16 +70,20 @@ def incremental_load(
     Runs until the stream has no more input (``availableNow``).
 
     For a real incoming folder pass ``headers=None, lines=None``: each
-    batch's header cells are decoded from its files' bytes, and a touched
-    month's lines from its landed bronze files.
+    batch's sheet names and header cells are decoded from its files' bytes,
+    and a touched month's lines from its landed bronze files.
     """
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         records = batch_df.persist()
         try:
-            batch_headers = headers if headers is not None else deliveries_from_files(records).headers
+            if headers is None:
+                decoded = deliveries_from_files(records)
+                batch_files, batch_headers = decoded.files, decoded.headers
+            else:
+                batch_files, batch_headers = records, headers
             batch.load(
-                Deliveries(files=records, headers=batch_headers, lines=lines),
+                Deliveries(files=batch_files, headers=batch_headers, lines=lines),
                 lake,
                 incoming_dir,
                 batch_id=f"e{epoch_id:09d}",
