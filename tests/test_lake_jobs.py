@@ -67,3 +67,18 @@ def test_static_clear_removes_only_the_month(spark, scratch):
     replace_months(spark, spark.createDataFrame([], schema), path, schema, ["202401"])
     rows = spark.read.schema(schema).parquet(path).collect()
     assert [(r.v, r.ingest_month) for r in rows] == [("b", "202402")]
+
+
+def test_silver_run_records_one_per_month(spark, sf01):
+    from tradelake.jobs import INCOMING_DIR
+    from tradelake.plans import batch
+    from tradelake.plans.storage import read_table, scratch_lake
+    from tradelake.plans.tables import SILVER_RUN_SCHEMA, SILVER_SCHEMA
+    from tradelake.sources.tables import read_deliveries
+
+    lake = scratch_lake(spark, "runs")
+    batch.load(read_deliveries(spark, sf01), lake, INCOMING_DIR, quarantine=False, reports=False)
+    runs = {r.month: r for r in read_table(spark, lake.runs("bronze_to_silver"), SILVER_RUN_SCHEMA).collect()}
+    counts = {r.ingest_month: r["count"] for r in read_table(spark, lake.silver, SILVER_SCHEMA).groupBy("ingest_month").count().collect()}
+    assert {m: r.rows_written for m, r in runs.items()} == counts
+    assert all(r.path.endswith(f"ingest_month={m}") for m, r in runs.items())

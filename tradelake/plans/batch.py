@@ -76,6 +76,7 @@ def rebuild_silver(lines: DataFrame, counted: DataFrame, lake: Lake, months: lis
     """Rewrite the given silver months from all their counted files' lines.
 
     Returns the rebuilt months as read back from storage (partition-pruned).
+    One run record per month (month, rows_written, path) is written too.
     """
     spark = lines.sparkSession
     month_files = counted.where(F.col(PERIOD).isin(months))
@@ -84,8 +85,11 @@ def rebuild_silver(lines: DataFrame, counted: DataFrame, lake: Lake, months: lis
     )
     replace_months(spark, rows.select(*SILVER_SCHEMA.fieldNames()), lake.silver, SILVER_SCHEMA, months)
     stored = read_table(spark, lake.silver, SILVER_SCHEMA).where(F.col(PERIOD).isin(months))
-    runs = stored.groupBy(F.col(PERIOD).alias("month")).agg(F.count(F.lit(1)).alias("rows_written")).withColumn(
-        "run_ts", F.lit(run_ts).cast("timestamp")
+    runs = stored.groupBy(F.col(PERIOD).alias("month")).agg(F.count(F.lit(1)).alias("rows_written")).select(
+        "month",
+        "rows_written",
+        F.concat(F.lit(f"{lake.silver}/{PERIOD}="), F.col("month")).alias("path"),
+        F.lit(run_ts).cast("timestamp").alias("run_ts"),
     )
     replace_months(spark, runs.select(*SILVER_RUN_SCHEMA.fieldNames()), lake.runs("bronze_to_silver"), SILVER_RUN_SCHEMA, months, "month")
     return stored

@@ -75,7 +75,9 @@ DESTINATION_MONTH_SCHEMA = _s(("pais_destino_final", StringType()), ("total_fob"
 DIM_EXPORTER_SCHEMA = _s(("nit_exportador", StringType()), ("razon_social_exportador", StringType()), ("name_month", StringType()))
 DIM_COUNTRY_SCHEMA = _s(("pais_destino_final", StringType()))
 DIM_PRODUCT_SCHEMA = _s(("subpartida", StringType()), ("hs2", StringType()))
-SILVER_RUN_SCHEMA = _s(("rows_written", LongType()), ("run_ts", TimestampType()), ("month", StringType()))
+SILVER_RUN_SCHEMA = _s(
+    ("rows_written", LongType()), ("path", StringType()), ("run_ts", TimestampType()), ("month", StringType())
+)
 GOLD_RUN_SCHEMA = _s(("rows_silver", LongType()), ("run_ts", TimestampType()))
 QUARANTINE_SCHEMA = _s(
     ("file_id", LongType()),
