@@ -14,6 +14,7 @@ from tradelake.functions.dates import declaration_date
 from tradelake.functions.hashing import row_hash
 from tradelake.functions.numbers import lenient_amount, lenient_tokens, strict_number
 from tradelake.schema import DATE_COLUMN, MEASURE_COLUMNS, PERIOD, RAW_COLUMNS, SILVER_COLUMNS
+from tradelake.runtime import broadcast_if_small
 from tradelake.sources.incoming import counted_files
 
 
@@ -48,12 +49,11 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def silver_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Silver rows: the lines of counted files, cleaned, with the file's period.
 
-    The counted-file side holds one row per file. Spark broadcasts it when its
-    measured size is under the broadcast threshold (checked again at run time
-    by adaptive execution); otherwise the join shuffles on file_id and
+    The counted-file side holds one row per file and is broadcast when a
+    bounded count proves it small; otherwise the join shuffles on file_id and
     adaptive skew handling splits a very large file across tasks.
     """
-    periods = counted_files(catalog)
+    periods = broadcast_if_small(counted_files(catalog))
     return clean_lines(lines.join(periods, "file_id")).select(*SILVER_COLUMNS)
 
 

@@ -30,7 +30,7 @@ from tradelake.plans.tables import (
     SILVER_RUN_SCHEMA,
     SILVER_SCHEMA,
 )
-from tradelake.runtime import reliable_checkpoint
+from tradelake.runtime import broadcast_if_small, reliable_checkpoint
 from tradelake.schema import PERIOD, SILVER_COLUMNS
 from tradelake.sources.decoded import bronze_files, deliveries_from_files
 from tradelake.sources.incoming import file_catalog
@@ -79,7 +79,7 @@ def rebuild_silver(lines: DataFrame, counted: DataFrame, lake: Lake, months: lis
     One run record per month (month, rows_written, path) is written too.
     """
     spark = lines.sparkSession
-    month_files = counted.where(F.col(PERIOD).isin(months))
+    month_files = broadcast_if_small(counted.where(F.col(PERIOD).isin(months)))
     rows = clean_lines(lines.join(month_files, "file_id")).select(*SILVER_COLUMNS).withColumn(
         "ingest_ts", F.lit(run_ts).cast("timestamp")
     )

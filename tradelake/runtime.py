@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -39,3 +40,22 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+# Row bound for broadcasting a per-file table (one row per delivered file, a few
+# dozen bytes each): a million rows stay well under executor memory.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when a bounded count proves it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows. Beyond the bound the frame is
+    returned unmarked, and the planner joins by shuffle with adaptive skew
+    handling. Used for per-file tables joined to lines, whose size statistics
+    are often unknown (checkpointed or derived frames), which could otherwise
+    lead Spark to broadcast the large side instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -21,6 +21,7 @@ from tradelake.operators import quality
 from tradelake.operators.silver import clean_lines
 from tradelake.plans import batch, landing
 from tradelake.plans.storage import Lake, path_exists
+from tradelake.runtime import broadcast_if_small
 from tradelake.schema import PERIOD
 from tradelake.sources.decoded import deliveries_from_files
 from tradelake.sources.incoming import file_catalog
@@ -148,7 +149,7 @@ def stream_month_aggregates(
             counted = new.where("accepted AND NOT sheets_error AND NOT header_collision").select(
                 "file_id", F.col("yyyymm").alias(PERIOD)
             )
-            silver = clean_lines(lines.join(counted, "file_id"))
+            silver = clean_lines(lines.join(broadcast_if_small(counted), "file_id"))
             totals = silver.groupBy(PERIOD).agg(
                 F.count(F.lit(1)).alias("lines"), F.sum(money(F.col("valor_fob_usd_num"))).alias("total_dec")
             )
