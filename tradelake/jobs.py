@@ -9,12 +9,13 @@ that maintain a lake on storage live in :mod:`tradelake.plans`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.numbers import lenient_amount, lenient_tokens
 from tradelake.operators import analyses, diagnostics, exporters, marts, quality, silver as silver_ops, sketches
 from tradelake.operators.periods import last_n_periods as _last_n_periods
+from tradelake.operators.periods import latest_period as _latest_period
 from tradelake.schema import PERIOD
 from tradelake.sources import incoming
 from tradelake.sources.tables import Deliveries, read_deliveries
@@ -248,3 +249,22 @@ def transport_mode_month_share(spark: SparkSession, folder: str) -> DataFrame:
 def exporter_cluster_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     silver = _silver(spark, folder)
     return exporters.exporter_cluster_month_totals(silver, exporters.exporter_identity_clusters(silver))
+
+
+def latest_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest month present in any of the three monthly report tables."""
+    silver = _silver(spark, folder)
+    return _latest_period(
+        marts.monthly_totals(silver), marts.exporter_month_totals(silver), marts.destination_month_totals(silver)
+    )
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten subheadings with the greatest all-time lenient value, ranked."""
+    top = analyses.top_products(product_month_totals(spark, folder), 10)
+    order = [F.desc("total"), F.col("subpartida").asc_nulls_last()]
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "subpartida",
+        F.col("total").cast("double").alias("valor_fob_usd"),
+    )

@@ -65,6 +65,17 @@ SELECT CAST(row_number() OVER (ORDER BY total_fob DESC, pais_destino_final ASC N
 FROM totals ORDER BY rank LIMIT 15
 """)
 
+LATEST_PERIOD_SQL = with_silver("SELECT max(ingest_month) AS ingest_month FROM silver")
+
+TOP_PRODUCTS_SQL = with_lenient(f""", pm AS (
+  SELECT ingest_month, subpartida, coalesce({money_total("amount")}, 0.0) AS v
+  FROM lenient WHERE subpartida IS NOT NULL GROUP BY 1, 2
+), t AS (SELECT subpartida, sum({money("v")}) AS total FROM pm GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, subpartida) AS INTEGER) AS rank, subpartida,
+       CAST(total AS DOUBLE) AS valor_fob_usd
+FROM t ORDER BY total DESC, subpartida LIMIT 10
+""")
+
 LAST_N_PERIODS_SQL = with_silver("""
 SELECT CAST(row_number() OVER (ORDER BY ingest_month DESC) AS INTEGER) AS position, ingest_month
 FROM (SELECT DISTINCT ingest_month FROM silver) ORDER BY ingest_month DESC LIMIT 6
