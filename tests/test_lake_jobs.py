@@ -23,14 +23,19 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def con(sf01):
-    return duck_connection(sf01)
+def con(folder):
+    return duck_connection(folder)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_lake_job_matches_reference_sql(spark, sf01, con, name):
-    problems = compare(getattr(lake_jobs, name)(spark, sf01), con, CASES[name])
+def test_lake_job_matches_reference_sql(spark, folder, con, name):
+    problems = compare(getattr(lake_jobs, name)(spark, folder), con, CASES[name])
     assert not problems, "\n".join(problems)
 
 
