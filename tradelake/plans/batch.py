@@ -65,11 +65,15 @@ def ingest_new_files(
     spark = deliveries.files.sparkSession
     catalog = file_catalog(deliveries.files, deliveries.headers, incoming_dir)
     new = landing.new_listed_files(catalog, landing.read_manifest(spark, lake))
-    to_land = new.where("accepted").select("file_id", "yyyymm", "source_name").join(
+    to_land = new.where("accepted").select("file_id", "yyyymm", "source_name", "source_path").join(
         deliveries.files.select("file_id", "content"), "file_id"
     )
     landed = landing.land_files(to_land, lake)
-    return reliable_checkpoint(landing.manifest_rows(new, deliveries.files, landed, batch_id, run_ts))
+    rejected = new.where(~F.col("accepted")).select("file_id", "source_path").join(
+        deliveries.files.select("file_id", "content"), "file_id"
+    )
+    described = landed.unionByName(landing.fingerprint_files(rejected))
+    return reliable_checkpoint(landing.manifest_rows(new, deliveries.files, described, batch_id, run_ts))
 
 
 def rebuild_silver(lines: DataFrame, counted: DataFrame, lake: Lake, months: list[str], run_ts: dt.datetime) -> DataFrame:

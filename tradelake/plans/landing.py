@@ -21,7 +21,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tradelake.plans.storage import Lake, read_table
 from tradelake.plans.tables import MANIFEST_SCHEMA
 from tradelake.runtime import reliable_checkpoint
-from tradelake.functions.hashing import file_digest
 
 LANDED_SCHEMA = StructType(
     [
@@ -36,7 +35,7 @@ _CHUNK = 8 << 20
 
 
 def _filesystem(root: str):
-    """pyarrow file system and base path of a lake root (local, HDFS, S3, GCS)."""
+    """pyarrow file system and base path of a folder or file (local, HDFS, S3, GCS)."""
     from pyarrow import fs as pafs
 
     if root.startswith("file:"):
@@ -46,6 +45,20 @@ def _filesystem(root: str):
     return pafs.FileSystem.from_uri(root)
 
 
+def read_source_chunks(row) -> Iterator[bytes]:
+    """The file's bytes: from the row when present, else streamed from ``source_path``.
+
+    A source that no longer exists raises, so a vanished file is an error.
+    """
+    if row.content is not None:
+        yield bytes(row.content)
+        return
+    fs, path = _filesystem(row.source_path)
+    with fs.open_input_stream(path) as source:
+        while chunk := source.read(_CHUNK):
+            yield chunk
+
+
 def _land_rows(root: str, rows: Iterable) -> Iterator[tuple]:
     fs, base = _filesystem(root)
     for row in rows:
@@ -55,7 +68,8 @@ def _land_rows(root: str, rows: Iterable) -> Iterator[tuple]:
         dest = f"{folder}/{row.source_name}"
         temporary = f"{folder}/.{uuid.uuid4().hex}.landing"
         with fs.open_output_stream(temporary) as out:
-            out.write(bytes(row.content or b""))
+            for chunk in read_source_chunks(row):
+                out.write(chunk)
         fs.move(temporary, dest)
         digest, size = hashlib.sha256(), 0
         with fs.open_input_stream(dest) as landed:
@@ -68,8 +82,10 @@ def _land_rows(root: str, rows: Iterable) -> Iterator[tuple]:
 def land_files(files: DataFrame, lake: Lake) -> DataFrame:
     """Copy each file's bytes to ``bronze/ingest_month=<yyyymm>/<source_name>``.
 
-    ``files`` carries file_id, yyyymm, source_name and content. Landing the
-    same name again replaces the earlier copy. Rows are handled one at a
+    ``files`` carries file_id, yyyymm, source_name, source_path and content.
+    When content is NULL (a folder listed without bytes), the executor streams
+    the file from ``source_path`` in chunks, so no file's bytes pass through
+    Spark rows. Landing the same name again replaces the earlier copy. Rows are handled one at a
     time inside each task (a file's bytes are never batched with others),
     and the result is checkpointed so the copies run exactly once per call.
     Returns file_id, dest_path (relative to the lake root), size_bytes and
@@ -77,12 +93,32 @@ def land_files(files: DataFrame, lake: Lake) -> DataFrame:
     """
     root = lake.root
     spark = files.sparkSession
-    landed = files.select("file_id", "yyyymm", "source_name", "content").rdd.mapPartitions(
+    landed = files.select("file_id", "yyyymm", "source_name", "source_path", "content").rdd.mapPartitions(
         lambda rows: _land_rows(root, rows)
     )
     return reliable_checkpoint(spark.createDataFrame(landed, LANDED_SCHEMA))
 
 
+def _fingerprint_rows(rows: Iterable) -> Iterator[tuple]:
+    for row in rows:
+        digest, size = hashlib.sha256(), 0
+        for chunk in read_source_chunks(row):
+            digest.update(chunk)
+            size += len(chunk)
+        yield (row.file_id, None, size, digest.hexdigest())
+
+
+def fingerprint_files(files: DataFrame) -> DataFrame:
+    """SHA-256 and size of files that are recorded but not landed (rejected ones).
+
+    Bytes come from the row or are streamed from ``source_path``; the result
+    has the landing shape with a NULL dest_path.
+    """
+    spark = files.sparkSession
+    rows = files.select("file_id", "source_path", "content").rdd.mapPartitions(_fingerprint_rows)
+    return spark.createDataFrame(rows, LANDED_SCHEMA)
+
+
 def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.manifest, MANIFEST_SCHEMA)
 
@@ -104,9 +140,12 @@ def new_listed_files(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def manifest_rows(new_files: DataFrame, files: DataFrame, landed: DataFrame, batch_id: str, run_ts: dt.datetime) -> DataFrame:
-    """One manifest record per new listed file, accepted or rejected."""
-    source = files.select("file_id", "sheet_names", file_digest(F.col("content")).alias("_src_digest"), F.length("content").cast("long").alias("_src_size"))
-    rows = new_files.join(source, "file_id").join(landed, "file_id", "left")
+    """One manifest record per new listed file, accepted or rejected.
+
+    ``landed`` describes every new file's bytes: landed copies for accepted
+    files, source fingerprints (no destination) for rejected ones.
+    """
+    rows = new_files.join(files.select("file_id", "sheet_names"), "file_id").join(landed, "file_id", "left")
     return rows.select(
         "file_id",
         "source_name",
@@ -117,8 +156,8 @@ def manifest_rows(new_files: DataFrame, files: DataFrame, landed: DataFrame, bat
         "yyyymm",
         "friendly_label",
         "reject_reason",
-        F.coalesce("checksum_sha256", "_src_digest").alias("checksum_sha256"),
-        F.coalesce("size_bytes", "_src_size").alias("size_bytes"),
+        "checksum_sha256",
+        "size_bytes",
         "sheets_error",
         "header_collision",
         "sheet_names",

@@ -40,8 +40,13 @@ def _decode_delimited(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
 
 
 def _decode(rows: Iterable) -> Iterator[tuple]:
+    from tradelake.plans.landing import read_source_chunks
+
     for row in rows:
-        content = bytes(row.content or b"")
+        try:
+            content = b"".join(read_source_chunks(row))
+        except OSError:
+            continue
         name = (row.source_name or "").lower()
         if name.endswith(".xlsx"):
             sheets = workbook_sheet_names(content)
@@ -62,7 +67,8 @@ def _decode(rows: Iterable) -> Iterator[tuple]:
 def deliveries_from_files(files: DataFrame) -> Deliveries:
     """Header cells and lines decoded from the ``content`` of each file.
 
-    ``files`` has the file-table shape (file_id, source_name, ..., content).
+    ``files`` has the file-table shape (file_id, source_name, ..., content);
+    a NULL content is read from ``source_path`` by the decoding task.
     The returned files carry the sheet names read from each workbook (NULL
     for an unreadable workbook and for other files). Unreadable files yield
     no rows. The decoded rows are checkpointed, so each file is decoded once. Lines are matched to column names by the
@@ -71,7 +77,7 @@ def deliveries_from_files(files: DataFrame) -> Deliveries:
     """
     spark = files.sparkSession
     decoded_all = reliable_checkpoint(
-        spark.createDataFrame(files.select("file_id", "source_name", "content").rdd.mapPartitions(_decode), DECODED_SCHEMA)
+        spark.createDataFrame(files.select("file_id", "source_name", "source_path", "content").rdd.mapPartitions(_decode), DECODED_SCHEMA)
     )
     sheets = decoded_all.where(F.col("row_number") == -1).select("file_id", F.col("cells").alias("_sheets"))
     decoded = decoded_all.where(F.col("row_number") >= 0)
@@ -107,4 +113,4 @@ def bronze_files(spark, bronze_root: str, counted: DataFrame, months: list[str])
     )
     return counted.join(
         landed, (counted["ingest_month"] == landed["_month"]) & (counted["source_name"] == landed["source_name"])
-    ).select("file_id", counted["source_name"], "content")
+    ).select("file_id", counted["source_name"], F.lit(None).cast("string").alias("source_path"), "content")
