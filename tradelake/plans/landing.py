@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tradelake.functions.hashing import file_digest
 from tradelake.plans.storage import Lake, read_table
 from tradelake.plans.tables import MANIFEST_SCHEMA
 from tradelake.runtime import reliable_checkpoint
@@ -111,12 +112,20 @@ def _fingerprint_rows(rows: Iterable) -> Iterator[tuple]:
 def fingerprint_files(files: DataFrame) -> DataFrame:
     """SHA-256 and size of files that are recorded but not landed (rejected ones).
 
-    Bytes come from the row or are streamed from ``source_path``; the result
-    has the landing shape with a NULL dest_path.
+    Bytes carried in the row are hashed by Spark's built-in ``sha2``; rows
+    without bytes are streamed from ``source_path`` on an executor. The
+    result has the landing shape with a NULL dest_path.
     """
     spark = files.sparkSession
-    rows = files.select("file_id", "source_path", "content").rdd.mapPartitions(_fingerprint_rows)
-    return spark.createDataFrame(rows, LANDED_SCHEMA)
+    in_rows = files.where(F.col("content").isNotNull()).select(
+        "file_id",
+        F.lit(None).cast("string").alias("dest_path"),
+        F.length("content").cast("long").alias("size_bytes"),
+        file_digest(F.col("content")).alias("checksum_sha256"),
+    )
+    by_path = files.where(F.col("content").isNull()).select("file_id", "source_path", "content")
+    streamed = spark.createDataFrame(by_path.rdd.mapPartitions(_fingerprint_rows), LANDED_SCHEMA)
+    return in_rows.unionByName(streamed)
 
 
 def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
