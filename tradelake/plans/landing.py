@@ -124,6 +124,8 @@ def fingerprint_files(files: DataFrame) -> DataFrame:
         file_digest(F.col("content")).alias("checksum_sha256"),
     )
     by_path = files.where(F.col("content").isNull()).select("file_id", "source_path", "content")
+    if by_path.limit(1).count() == 0:
+        return in_rows
     streamed = spark.createDataFrame(by_path.rdd.mapPartitions(_fingerprint_rows), LANDED_SCHEMA)
     return in_rows.unionByName(streamed)
 
