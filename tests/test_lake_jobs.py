@@ -87,3 +87,18 @@ def test_silver_run_records_one_per_month(spark, sf01):
     counts = {r.ingest_month: r["count"] for r in read_table(spark, lake.silver, SILVER_SCHEMA).groupBy("ingest_month").count().collect()}
     assert {m: r.rows_written for m, r in runs.items()} == counts
     assert all(r.path.endswith(f"ingest_month={m}") for m, r in runs.items())
+
+
+def test_stored_dimensions_match_reference_sql(spark, sf01):
+    from tradelake.jobs import INCOMING_DIR
+    from tradelake.plans import batch
+    from tradelake.plans.storage import load_gold_tables, scratch_lake
+    from tradelake.sources.tables import read_deliveries
+
+    lake = scratch_lake(spark, "dims")
+    batch.load(read_deliveries(spark, sf01), lake, INCOMING_DIR, quarantine=False)
+    gold = load_gold_tables(spark, lake)
+    con = duck_connection(sf01)
+    assert not compare(gold["dim_product"], con, R.DIM_PRODUCT_SQL)
+    assert not compare(gold["dim_country"], con, R.DIM_COUNTRY_SQL)
+    assert not compare(gold["dim_exporter"].drop("name_month"), con, R.DIM_EXPORTER_SQL)

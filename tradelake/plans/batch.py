@@ -25,6 +25,7 @@ from tradelake.plans.tables import (
     DESTINATION_MONTH_SCHEMA,
     EXPORTER_MONTH_SCHEMA,
     GOLD_MONTH_TABLES,
+    PRODUCTS_BY_MONTH_SCHEMA,
     QUALITY_SCHEMA,
     QUARANTINE_SCHEMA,
     SILVER_RUN_SCHEMA,
@@ -116,20 +117,28 @@ def refresh_gold(silver_months: DataFrame, lake: Lake, months: list[str], run_ts
     the dimensions.
 
     Rows are stored sorted within each file by value, descending. The
-    exporter and country dimensions are rebuilt from the (small) monthly
-    report tables, the product dimension from silver's subheading column.
+    dimensions are rebuilt from small month-partitioned tables (exporter and
+    destination totals, subheadings per month), and the silver row count from
+    the per-month run records, so a batch's work follows the months it
+    touched, not the size of silver.
     """
     spark = silver_months.sparkSession
     builders = {
         "monthly_totals": marts.monthly_totals,
         "exporter_month_totals": marts.exporter_month_totals,
         "destination_month_totals": marts.destination_month_totals,
+        "products_by_month": lambda s: s.select("subpartida", PERIOD).distinct(),
+    }
+    sort_keys = {
+        "monthly_totals": [F.desc_nulls_last("total_fob_usd")],
+        "exporter_month_totals": [F.desc_nulls_last("total_fob")],
+        "destination_month_totals": [F.desc_nulls_last("total_fob")],
+        "products_by_month": [F.col("subpartida")],
     }
 
     def month_table(name: str) -> Callable[[], None]:
         schema = GOLD_MONTH_TABLES[name]
-        value = "total_fob_usd" if name == "monthly_totals" else "total_fob"
-        rows = builders[name](silver_months).select(*schema.fieldNames()).sortWithinPartitions(PERIOD, F.desc_nulls_last(value))
+        rows = builders[name](silver_months).select(*schema.fieldNames()).sortWithinPartitions(PERIOD, *sort_keys[name])
         return lambda: replace_months(spark, rows, lake.gold(name), schema, months)
 
     run_concurrently([month_table(name) for name in builders])
@@ -142,13 +151,15 @@ def refresh_gold(silver_months: DataFrame, lake: Lake, months: list[str], run_ts
         destination_month = read_table(spark, lake.gold("destination_month_totals"), DESTINATION_MONTH_SCHEMA)
         marts.dim_country(destination_month).write.mode("overwrite").parquet(lake.gold("dim_country"))
 
-    all_silver = read_table(spark, lake.silver, SILVER_SCHEMA)
-
     def product_dim() -> None:
-        marts.dim_product(all_silver).write.mode("overwrite").parquet(lake.gold("dim_product"))
+        products = read_table(spark, lake.gold("products_by_month"), PRODUCTS_BY_MONTH_SCHEMA)
+        marts.dim_product(products).write.mode("overwrite").parquet(lake.gold("dim_product"))
 
     def run_record() -> None:
-        record = all_silver.agg(F.count(F.lit(1)).alias("rows_silver")).withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+        runs = read_table(spark, lake.runs("bronze_to_silver"), SILVER_RUN_SCHEMA)
+        record = runs.agg(F.coalesce(F.sum("rows_written"), F.lit(0)).cast("long").alias("rows_silver")).withColumn(
+            "run_ts", F.lit(run_ts).cast("timestamp")
+        )
         record.write.mode("overwrite").json(lake.runs("silver_to_gold"))
 
     run_concurrently([exporter_dim, country_dim, product_dim, run_record])

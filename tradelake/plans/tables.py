@@ -87,9 +87,12 @@ QUARANTINE_SCHEMA = _s(
     ("ingest_month", StringType()),
 )
 
+PRODUCTS_BY_MONTH_SCHEMA = _s(("subpartida", StringType()), ("ingest_month", StringType()))
+
 # Month-partitioned gold tables: name -> schema.
 GOLD_MONTH_TABLES = {
     "monthly_totals": MONTHLY_TOTALS_SCHEMA,
     "exporter_month_totals": EXPORTER_MONTH_SCHEMA,
     "destination_month_totals": DESTINATION_MONTH_SCHEMA,
+    "products_by_month": PRODUCTS_BY_MONTH_SCHEMA,
 }
