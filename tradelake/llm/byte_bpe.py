@@ -5,24 +5,30 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 WORDS_PER_CALL = 2000
+MARKS = ".,;:!?#$%&*"
 
 
 class TextEncoder:
     """Token ids of whole texts, exactly as the tokenizer gives them without added special tokens.
 
     A byte-level BPE tokenizer never joins text across a single space that has
-    other characters on both sides, so a text is cut there and the ids of each
-    word are remembered (up to about ``memory`` words). Texts with runs of white
-    space at a cut, or with the string of a special token, are encoded whole.
+    other characters on both sides, nor a letter with a mark after it. So a text
+    is cut there, and the ids of each word are remembered (up to about ``memory``
+    words). Texts with runs of white space at a cut, or with the string of a
+    special token, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, memory: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._letters = Tokenizer.from_str(tokenizer_json)  # for words of letters only, which need no pattern
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(" ", "merged_with_next"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -35,32 +41,54 @@ class TextEncoder:
         """The ids of each text as little-endian unsigned integers of ``dtype``."""
         if len(self._known) > self._memory:
             self._known.clear()
-        words = [text.split(" ") for text in texts]
-        unseen = set().union(*(w[1:] for w in words)).difference(self._known)
+        opening, words, found, unseen = [], [], [], set()
+        for text in texts:
+            first, *rest = text.split(" ")
+            ids = list(map(self._known.get, rest))
+            if None in ids:
+                unseen.update(word for word, i in zip(rest, ids) if i is None)
+            opening.append(first)
+            words.append(rest)
+            found.append(ids)
         loose = {w for w in unseen if not w or w[0].isspace() or w[-1].isspace()}
-        self._learn([w for w in unseen if w not in loose])
-        whole = {
-            i
-            for i, (text, w) in enumerate(zip(texts, words))
-            if any(s in text for s in self._special)
-            or (len(w) > 1 and w[0] and w[0][-1].isspace())
-            or (loose and not loose.isdisjoint(w[1:]))
-        }
-        first = self._ids([text if i in whole else w[0] for i, (text, w) in enumerate(zip(texts, words))])
+        self._learn(unseen - loose)
+        for i, text in enumerate(texts):
+            if (
+                any(special in text for special in self._special)
+                or (words[i] and opening[i][-1:].isspace())
+                or (loose and not loose.isdisjoint(words[i]))
+            ):
+                opening[i], words[i], found[i] = text, [], []
         return [
-            ids if i in whole else ids + b"".join(map(self._known.__getitem__, w[1:]))
-            for i, (ids, w) in enumerate(zip(first, words))
+            first + b"".join(self._known[word] if i is None else i for word, i in zip(rest, ids))
+            if None in ids
+            else first + b"".join(ids)
+            for first, rest, ids in zip(self._ids(self.tokenizer, opening), words, found)
         ]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in encoded]
-
-    def _learn(self, words: list[str]) -> None:
+    def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids that each word has after a space."""
+        marked = {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem[-1:].isalpha() and stem[-1] < "\u0530":
+                marked[word] = (stem, word[len(stem) :])
+        stems = (words - marked.keys()) | ({stem for stem, _ in marked.values()} - self._known.keys())
+        letters = [word for word in stems if word.isalpha()]
+        self._learn_all(self._letters, letters)
+        self._learn_all(self.tokenizer, list(stems.difference(letters)))
+        marks = list({mark for _, mark in marked.values()})
+        ids = dict(zip(marks, self._ids(self.tokenizer, marks)))
+        self._known.update((word, self._known[stem] + ids[mark]) for word, (stem, mark) in marked.items())
+
+    def _learn_all(self, tokenizer: Tokenizer, words: list[str]) -> None:
         width = self.dtype.itemsize
         for i in range(0, len(words), WORDS_PER_CALL):
             part = words[i : i + WORDS_PER_CALL]
-            (ids,) = self._ids([" " + " ".join(part)])
+            (ids,) = self._ids(tokenizer, [" " + " ".join(part)])
             starts = (np.flatnonzero(self._opens_word[np.frombuffer(ids, self.dtype)]) * width).tolist()
             self._known.update(zip(part, (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])), strict=True))
 
