@@ -8,9 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.llm.chat import render_conversations
+from tradelake.llm.hamming_search import nearest_codes, sign_code
 from tradelake.llm.line_dedup import drop_repeated_lines
 from tradelake.llm.packing import pack_documents
+from tradelake.llm.pieces import decode_pieces, encode_pieces, token_count
+from tradelake.llm.quality import quality_score, train_quality_model
+from tradelake.llm.simhash import near_duplicates
 from tradelake.llm.token_files import read_token_files, write_token_files
+from tradelake.llm.vector_search import nearest_vectors
 from tradelake.runtime import checkpoint_dir
 
 
@@ -42,3 +48,49 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     files = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
     write_token_files(table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"))
     return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of unigram pieces of every document."""
+    documents = table(spark, folder, "documents")
+    return documents.select("doc_id", token_count(spark, "text", tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Unigram piece ids of every document, and whether decoding them gives the text back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    text = F.coalesce("text", F.lit(""))
+    encoded = table(spark, folder, "documents").select("doc_id", text.alias("text"), encode_pieces(spark, "text", model).alias("ids"))
+    return encoded.select("doc_id", "ids", (decode_pieces(spark, "ids", model) == F.col("text")).alias("decodes_to_text"))
+
+
+def training_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no longer one begins with, as training text."""
+    return render_conversations(table(spark, folder, "conversations"))
+
+
+def nearest_binary_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten rows with the nearest binary codes, exactly, for every hundredth vector."""
+    codes = table(spark, folder, "embeddings").select("vec_id", sign_code("embedding").alias("code"))
+    return nearest_codes(codes, codes.where("vec_id % 100 = 0"), k=10)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = near_duplicates(table(spark, folder, "documents"), shingle_words=4, radius=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    embeddings = table(spark, folder, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document. A third of the labels, chosen by a checksum of the id, is held out to measure it."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1).alias("held_out")
+    documents = table(spark, folder, "documents")
+    model = train_quality_model(documents, table(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out, quality_score(documents, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
