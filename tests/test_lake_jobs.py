@@ -101,4 +101,4 @@ def test_stored_dimensions_match_reference_sql(spark, sf01):
     con = duck_connection(sf01)
     assert not compare(gold["dim_product"], con, R.DIM_PRODUCT_SQL)
     assert not compare(gold["dim_country"], con, R.DIM_COUNTRY_SQL)
-    assert not compare(gold["dim_exporter"].drop("name_month"), con, R.DIM_EXPORTER_SQL)
+    assert not compare(gold["dim_exporter"], con, R.DIM_EXPORTER_SQL)

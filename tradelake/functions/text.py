@@ -41,7 +41,7 @@ def _shortest_decimal(value: Column) -> Column:
     """Plain decimal text of a double, trailing zeros dropped ('12.5')."""
     fixed = value.try_cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"[.]$", "")
-    return F.coalesce(trimmed, value.cast("string"))
+    return F.when(fixed.cast("double") == value, trimmed).otherwise(value.cast("string"))
 
 
 def exporter_id_label(raw_id: Column) -> Column:
@@ -54,10 +54,13 @@ def exporter_id_label(raw_id: Column) -> Column:
     stripped = strip_edges(raw_id)
     value = F.when(stripped.rlike(_NUMBER_TEXT), stripped.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    integral = finite & (value == F.floor(value))
+    whole = stripped.try_cast("decimal(38,0)")
+    integral = finite & F.when(stripped.rlike(_EXPONENT_TEXT), whole.cast("double") == value).otherwise(
+        ~stripped.rlike(r"[.][0-9]*[1-9]")
+    )
     return (
         F.when(raw_id.isNull(), F.lit(ID_LABEL_MISSING))
-        .when(integral, F.coalesce(_plain_integer(value), raw_id))
+        .when(integral, F.coalesce(whole.cast("string"), raw_id))
         .when(finite, _shortest_decimal(value))
         .otherwise(raw_id)
     )

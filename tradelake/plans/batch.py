@@ -51,7 +51,7 @@ class LoadResult:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _notify(hook: StageHook | None, stage: str, batch_id: str) -> None:
@@ -138,14 +138,14 @@ def refresh_gold(silver_months: DataFrame, lake: Lake, months: list[str], run_ts
 
     def month_table(name: str) -> Callable[[], None]:
         schema = GOLD_MONTH_TABLES[name]
-        rows = builders[name](silver_months).select(*schema.fieldNames()).sortWithinPartitions(PERIOD, *sort_keys[name])
-        return lambda: replace_months(spark, rows, lake.gold(name), schema, months)
+        rows = builders[name](silver_months).select(*schema.fieldNames())
+        return lambda: replace_months(spark, rows, lake.gold(name), schema, months, order=sort_keys[name])
 
     run_concurrently([month_table(name) for name in builders])
 
     def exporter_dim() -> None:
         exporter_month = read_table(spark, lake.gold("exporter_month_totals"), EXPORTER_MONTH_SCHEMA)
-        marts.dim_exporter_with_month(exporter_month).write.mode("overwrite").parquet(lake.gold("dim_exporter"))
+        marts.dim_exporter_with_month(exporter_month).drop("name_month").write.mode("overwrite").parquet(lake.gold("dim_exporter"))
 
     def country_dim() -> None:
         destination_month = read_table(spark, lake.gold("destination_month_totals"), DESTINATION_MONTH_SCHEMA)
@@ -258,7 +258,8 @@ def merge_exporter_month(stored: DataFrame, silver: DataFrame, month: str) -> Da
     the month's greatest non-NULL name wins when its month is not earlier
     than the stored one, so re-merging a month (after a reload) replaces
     what it supplied before. An id whose stored name came from ``month`` but
-    which the month no longer names is recomputed from all silver months.
+    which the month no longer names is recomputed from all silver months, and
+    so is an id without a name that the month no longer has.
     Ids are matched NULL-safely: a NULL id is a dimension row of its own.
     """
     month_rows = silver.where(F.col(PERIOD) == month)
@@ -277,7 +278,8 @@ def merge_exporter_month(stored: DataFrame, silver: DataFrame, month: str) -> Da
     both = current.join(candidate, current["s_nit"].eqNullSafe(candidate["c_nit"]), "full")
     named = F.coalesce(F.col("c_present"), F.lit(False)) & F.col("c_name").isNotNull()
     take = named & (F.col("s_month").isNull() | (F.col("c_month") >= F.col("s_month")))
-    stale = F.coalesce(F.col("s_present"), F.lit(False)) & (F.col("s_month") == F.lit(month)) & ~named
+    gone = F.col("s_month").isNull() & F.col("c_present").isNull()
+    stale = F.coalesce(F.col("s_present"), F.lit(False)) & (((F.col("s_month") == F.lit(month)) & ~named) | gone)
     merged = both.select(
         F.when(F.col("s_present"), F.col("s_nit")).otherwise(F.col("c_nit")).alias("nit_exportador"),
         F.when(take, F.col("c_name")).otherwise(F.col("s_name")).alias("razon_social_exportador"),

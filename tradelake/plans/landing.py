@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tradelake.functions.hashing import file_digest
 from tradelake.plans.storage import Lake, read_table
 from tradelake.plans.tables import MANIFEST_SCHEMA
-from tradelake.runtime import reliable_checkpoint
+from tradelake.runtime import reliable_checkpoint, spread_files
 
 LANDED_SCHEMA = StructType(
     [
@@ -94,7 +94,7 @@ def land_files(files: DataFrame, lake: Lake) -> DataFrame:
     """
     root = lake.root
     spark = files.sparkSession
-    landed = files.select("file_id", "yyyymm", "source_name", "source_path", "content").rdd.mapPartitions(
+    landed = spread_files(files.select("file_id", "yyyymm", "source_name", "source_path", "content")).rdd.mapPartitions(
         lambda rows: _land_rows(root, rows)
     )
     return reliable_checkpoint(spark.createDataFrame(landed, LANDED_SCHEMA))
@@ -126,7 +126,7 @@ def fingerprint_files(files: DataFrame) -> DataFrame:
     by_path = files.where(F.col("content").isNull()).select("file_id", "source_path", "content")
     if by_path.limit(1).count() == 0:
         return in_rows
-    streamed = spark.createDataFrame(by_path.rdd.mapPartitions(_fingerprint_rows), LANDED_SCHEMA)
+    streamed = spark.createDataFrame(spread_files(by_path).rdd.mapPartitions(_fingerprint_rows), LANDED_SCHEMA)
     return in_rows.unionByName(streamed)
 
 

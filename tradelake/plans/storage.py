@@ -79,8 +79,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_months(df: DataFrame, path: str, partition: str = PERIOD, max_records_per_file: int = 5_000_000) -> set[str]:
-    """Replace the partitions present in ``df``; other partitions stay untouched.
+def write_months(
+    df: DataFrame, path: str, partition: str = PERIOD, order: list = (), max_records_per_file: int = 5_000_000
+) -> set[str]:
+    """Replace the partitions present in ``df``; other partitions stay untouched. Each file is sorted by ``order``.
 
     A rebalance hint lets adaptive execution split a heavy month across
     several files and merge small ones, instead of one task per month. The
@@ -91,6 +93,7 @@ def write_months(df: DataFrame, path: str, partition: str = PERIOD, max_records_
     observed = df.observe(seen, F.collect_set(F.col(partition).cast("string")).alias("values"))
     (
         observed.hint("rebalance", partition)
+        .sortWithinPartitions(partition, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -130,14 +133,14 @@ def clear_months(spark: SparkSession, path: str, schema: StructType, months: lis
 
 
 def replace_months(
-    spark: SparkSession, df: DataFrame, path: str, schema: StructType, months: list[str], partition: str = PERIOD
+    spark: SparkSession, df: DataFrame, path: str, schema: StructType, months: list[str], partition: str = PERIOD, order: list = ()
 ) -> None:
     """Make ``months`` of the table hold exactly the rows of ``df``.
 
     Months with rows are rewritten by dynamic overwrite; months left without
     rows are cleared. The list of months is small (calendar-bounded).
     """
-    written = write_months(df, path, partition)
+    written = write_months(df, path, partition, order)
     stale = [m for m in months if m not in written and path_exists(spark, f"{path}/{partition}={m}")]
     clear_months(spark, path, schema, stale, partition)
 

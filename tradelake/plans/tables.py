@@ -72,7 +72,9 @@ EXPORTER_MONTH_SCHEMA = _s(
     ("ingest_month", StringType()),
 )
 DESTINATION_MONTH_SCHEMA = _s(("pais_destino_final", StringType()), ("total_fob", DoubleType()), ("ingest_month", StringType()))
-DIM_EXPORTER_SCHEMA = _s(("nit_exportador", StringType()), ("razon_social_exportador", StringType()), ("name_month", StringType()))
+DIM_EXPORTER_SCHEMA = _s(("nit_exportador", StringType()), ("razon_social_exportador", StringType()))
+# The same with the month each name came from, which merging a month needs.
+EXPORTER_NAMES_SCHEMA = _s(*((f.name, f.dataType) for f in DIM_EXPORTER_SCHEMA), ("name_month", StringType()))
 DIM_COUNTRY_SCHEMA = _s(("pais_destino_final", StringType()))
 DIM_PRODUCT_SCHEMA = _s(("subpartida", StringType()), ("hs2", StringType()))
 SILVER_RUN_SCHEMA = _s(

@@ -42,6 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal file records out by id, so that many tasks copy or decode them.
+
+    The number of partitions is given, as adaptive execution would otherwise merge such
+    small records into one task.
+    """
+    spark = files.sparkSession
+    return files.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), "file_id")
+
+
 # Row bound for broadcasting a per-file table (one row per delivered file, a few
 # dozen bytes each): a million rows stay well under executor memory.
 MAX_BROADCAST_ROWS = 1_000_000

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tradelake.functions.text import normalise_header
-from tradelake.runtime import reliable_checkpoint
+from tradelake.runtime import reliable_checkpoint, spread_files
 from tradelake.schema import RAW_COLUMNS
 from tradelake.sources.tables import Deliveries
 from tradelake.sources.workbook import decode_workbook, workbook_sheet_names
@@ -33,35 +34,40 @@ DECODED_SCHEMA = StructType(
 )
 
 
+SHEETS, UNREADABLE = -1, -2  # row numbers of the rows that describe a file
+
+
 def _decode_delimited(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    text = io.StringIO(content.decode("utf-8-sig", errors="replace"), newline="")
+    """Records of a UTF-8 file; blank lines are none. Other encodings and broken quoting raise."""
+    csv.field_size_limit(sys.maxsize)
+    text = io.StringIO(content.decode("utf-8-sig"), newline="")
     for number, record in enumerate(csv.reader(text, delimiter="|", quotechar='"')):
-        yield number, [value if value != "" else None for value in record]
+        if record:
+            yield number, [value if value != "" else None for value in record]
 
 
 def _decode(rows: Iterable) -> Iterator[tuple]:
     from tradelake.plans.landing import read_source_chunks
 
     for row in rows:
+        name = (row.source_name or "").lower()
         try:
             content = b"".join(read_source_chunks(row))
-        except OSError:
-            continue
-        name = (row.source_name or "").lower()
-        if name.endswith(".xlsx"):
-            sheets = workbook_sheet_names(content)
-            if sheets is None:
-                continue
-            yield (row.file_id, -1, sheets)
-            for _, _, _, number, cells, error in decode_workbook(str(row.file_id), content, True, None):
-                if error is None:
-                    yield (row.file_id, number, cells)
-        elif name.endswith(".csv"):
-            try:
+            if name.endswith(".xlsx"):
+                sheets = workbook_sheet_names(content)
+                if sheets is None:
+                    raise ValueError("not a workbook")
+                yield (row.file_id, SHEETS, sheets)
+                for _, _, _, number, cells, error in decode_workbook(str(row.file_id), content, True, None):
+                    if error is not None:
+                        raise ValueError(error)
+                    if number is not None:
+                        yield (row.file_id, number, cells)
+            elif name.endswith(".csv"):
                 for number, cells in _decode_delimited(content):
                     yield (row.file_id, number, cells)
-            except csv.Error:
-                continue
+        except (OSError, ValueError, csv.Error) as failure:
+            yield (row.file_id, UNREADABLE, [str(failure)])
 
 
 def deliveries_from_files(files: DataFrame) -> Deliveries:
@@ -70,16 +76,18 @@ def deliveries_from_files(files: DataFrame) -> Deliveries:
     ``files`` has the file-table shape (file_id, source_name, ..., content);
     a NULL content is read from ``source_path`` by the decoding task.
     The returned files carry the sheet names read from each workbook (NULL
-    for an unreadable workbook and for other files). Unreadable files yield
-    no rows. The decoded rows are checkpointed, so each file is decoded once. Lines are matched to column names by the
+    for an unreadable workbook and for other files). A file that fails at any
+    point has no headers, lines or sheet names, so none of it is loaded. The decoded rows are checkpointed, so each file is decoded once. Lines are matched to column names by the
     normalised header (first position wins when names repeat); columns a
     file lacks are NULL.
     """
     spark = files.sparkSession
     decoded_all = reliable_checkpoint(
-        spark.createDataFrame(files.select("file_id", "source_name", "source_path", "content").rdd.mapPartitions(_decode), DECODED_SCHEMA)
+        spark.createDataFrame(spread_files(files.select("file_id", "source_name", "source_path", "content")).rdd.mapPartitions(_decode), DECODED_SCHEMA)
     )
-    sheets = decoded_all.where(F.col("row_number") == -1).select("file_id", F.col("cells").alias("_sheets"))
+    unreadable = decoded_all.where(F.col("row_number") == UNREADABLE).select("file_id").distinct()
+    decoded_all = decoded_all.join(unreadable, "file_id", "left_anti")
+    sheets = decoded_all.where(F.col("row_number") == SHEETS).select("file_id", F.col("cells").alias("_sheets"))
     decoded = decoded_all.where(F.col("row_number") >= 0)
     first = decoded.groupBy("file_id").agg(F.min("row_number").alias("_header_row"))
     marked = decoded.join(first, "file_id")

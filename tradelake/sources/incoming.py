@@ -173,6 +173,10 @@ def checksum_duplicate_files(files: DataFrame, incoming_dir: str) -> DataFrame:
     )
 
 
+# Longer than the time since 1970: modification times never decide what a stream reads.
+ANY_AGE = "100000d"
+
+
 def _folder_records(files: DataFrame, with_content: bool) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
@@ -203,14 +207,14 @@ def incoming_folder_stream(spark: SparkSession, incoming_dir: str, files_per_bat
     """Stream of file records for files appearing in the incoming folder.
 
     The file source remembers which paths it has seen in its checkpoint;
-    ``maxFileAge`` is lifted so late files with old modification times are
-    not dropped. Producers must move complete files into the folder.
+    ``maxFileAge`` spans all dates a file can carry, so a file is never dropped
+    for its age. Producers must move complete files into the folder.
     """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -9,7 +9,7 @@ A delivery folder is described by three tables:
 * ``declaration_lines``: the data rows read from each data file, as text.
 
 Decoders that turn landed workbooks or delimited files into these shapes live
-in :mod:`tradelake.sources.delimited` and :mod:`tradelake.sources.workbook`.
+in :mod:`tradelake.sources.decoded` and :mod:`tradelake.sources.workbook`.
 """
 
 from __future__ import annotations
@@ -40,19 +40,4 @@ def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     lines = spark.read.parquet(f"{folder}/declaration_lines.parquet").select(
         "file_id", *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS]
     )
-    return Deliveries(files=files, headers=headers, lines=spread_small_scan(lines))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the session has cores.
-
-    A large table arrives in many splits and is returned as is. A table
-    stored as one small row group is read by a single task, which would then
-    run all per-line parsing and hashing alone; a round-robin repartition
-    lets every core share that work.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
+    return Deliveries(files=files, headers=headers, lines=lines)

@@ -31,7 +31,9 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 # Built-in number format ids that display dates (ECMA-376 part 1, 18.8.30).
 DATE_FORMAT_IDS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47})
-_DATE_CODE = re.compile(r"(^|[^\\\"])[dmyhs]", re.IGNORECASE)
+# Parts of a number format that are not date codes: colours and conditions, quoted and escaped text, padding.
+_FORMAT_TEXT = re.compile(r'\[(?![hms]+\])[^\]]*\]|"[^"]*"|[\\_*].', re.IGNORECASE)
+_DATE_CODE = re.compile(r"[dmyhs]", re.IGNORECASE)
 
 ROW_SCHEMA = StructType(
     [
@@ -108,7 +110,7 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
                 styles.append(int(el.get("numFmtId", "0")))
     dates = set()
     for index, fmt in enumerate(styles):
-        if fmt in DATE_FORMAT_IDS or (fmt in custom and _DATE_CODE.search(custom[fmt])):
+        if fmt in DATE_FORMAT_IDS or (fmt in custom and _DATE_CODE.search(_FORMAT_TEXT.sub("", custom[fmt]))):
             dates.add(index)
     return dates
 
@@ -120,7 +122,10 @@ def _number_text(raw: str, is_date: bool, epoch_1904: bool) -> str:
         return raw
     if is_date:
         base = dt.datetime(1904, 1, 1) if epoch_1904 else dt.datetime(1899, 12, 30)
-        moment = base + dt.timedelta(days=value)
+        try:
+            moment = base + dt.timedelta(days=value)
+        except OverflowError:
+            return repr(value)
         return moment.strftime("%Y-%m-%d") if moment.time() == dt.time(0) else moment.strftime("%Y-%m-%d %H:%M:%S")
     if value.is_integer() and abs(value) < 1e16:
         return str(int(value))
@@ -129,7 +134,7 @@ def _number_text(raw: str, is_date: bool, epoch_1904: bool) -> str:
 
 def _rows(zf, path, strings, dates, epoch_1904, limit) -> Iterator[tuple[int, list[str | None]]]:
     with zf.open(path) as f:
-        count = 0
+        count, blank = 0, []  # blank rows count only if another row follows
         for _, el in iterparse(f):
             if el.tag != f"{_MAIN}row":
                 continue
@@ -155,8 +160,13 @@ def _rows(zf, path, strings, dates, epoch_1904, limit) -> Iterator[tuple[int, li
             row_number = int(el.get("r", count + 1)) - 1
             el.clear()
             width = max(cells) + 1 if cells else 0
-            yield row_number, [cells.get(i) for i in range(width)]
             count += 1
+            row = (row_number, [cells.get(i) for i in range(width)])
+            if all(value is None for value in row[1]):
+                blank.append(row)
+            else:
+                yield from (*blank, row)
+                blank.clear()
             if limit is not None and count >= limit:
                 return
 
@@ -172,7 +182,8 @@ def workbook_sheet_names(content: bytes) -> list[str] | None:
 def decode_workbook(path: str, content: bytes, first_sheet_only: bool, max_rows: int | None) -> Iterator[tuple]:
     """Rows (path, sheet_index, sheet_name, row_number, cells, error) of one workbook.
 
-    An unreadable workbook yields one row with the error and no cells.
+    Each sheet starts with a row without number and cells, so empty sheets are
+    seen too. An unreadable workbook or sheet yields one row with the error.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -182,6 +193,7 @@ def decode_workbook(path: str, content: bytes, first_sheet_only: bool, max_rows:
         yield (path, None, None, None, None, f"{type(failure).__name__}: {failure}")
         return
     for index, (name, sheet_path) in enumerate(sheets[:1] if first_sheet_only else sheets):
+        yield (path, index, name, None, None, None)
         try:
             for row_number, cells in _rows(zf, sheet_path, strings, dates, epoch_1904, max_rows):
                 yield (path, index, name, row_number, cells, None)
@@ -263,14 +275,14 @@ def write_sheet_samples(binary: DataFrame, dest: str, sample_rows: int = 50) ->
     """Write the header and first ``sample_rows`` data rows of every sheet as CSV text.
 
     Samples go to ``dest`` (outside bronze), in folders named after the
-    workbook and ``sample_<first 30 characters of the sheet name, spaces as
-    _>``. Returns the written sample index: workbook, sheet, sample, rows.
+    workbook and ``sample_<sheet number from 0>_<first 30 characters of the
+    sheet name, spaces as _>``. Returns the written sample index: workbook, sheet, sample, rows.
     """
-    rows = workbook_rows(binary, first_sheet_only=False, max_rows=sample_rows + 1).where(F.col("error").isNull())
+    rows = workbook_rows(binary, first_sheet_only=False, max_rows=sample_rows + 1).where("error IS NULL AND row_number IS NOT NULL")
     named = rows.select(
         F.url_decode(F.regexp_extract("path", r"[^/]*$", 0)).alias("workbook"),
         "sheet_name",
-        F.concat(F.lit("sample_"), F.replace(F.substring("sheet_name", 1, 30), F.lit(" "), F.lit("_"))).alias("sample"),
+        F.concat_ws("_", F.lit("sample"), "sheet_index", F.replace(F.substring("sheet_name", 1, 30), F.lit(" "), F.lit("_"))).alias("sample"),
         "row_number",
         F.concat_ws(",", F.transform("cells", _csv_field)).alias("value"),
     )

@@ -24,7 +24,7 @@ from tradelake.plans.storage import Lake, path_exists
 from tradelake.runtime import broadcast_if_small
 from tradelake.schema import PERIOD
 from tradelake.sources.decoded import deliveries_from_files
-from tradelake.sources.incoming import file_catalog
+from tradelake.sources.incoming import ANY_AGE, file_catalog
 from tradelake.sources.tables import Deliveries
 
 StageHook = Callable[[str, str], None]
@@ -36,7 +36,7 @@ def file_stream(spark: SparkSession, feed_dir: str, schema: StructType, files_pe
     The file source takes files oldest first; ``files_per_batch`` bounds how
     many drops one micro-batch takes.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feed_dir)
