@@ -75,7 +75,9 @@ def _judge(min_docs: int, keep_first: bool):
             nth -= nth[starts][run] - 1  # 1 in the first document of a run
             late, last = nth > min_docs, run == len(starts) - 1
             edge = (run == 0) & first_run
-            drop = (np.maximum.reduceat(nth, starts) >= min_docs)[run] & ~(opens & keep_first)
+            drop = (np.maximum.reduceat(nth, starts) >= min_docs)[run]
+            if keep_first:
+                drop &= lines != lines[starts][run]  # a repeated row has the same first line twice
             yield told(lines[late | (drop & ~last & ~edge)], "drop")
             yield told(lines[edge & ~last & ~late], "open")
             held, first_run = lines[last & ~late], first_run and len(starts) == 1
@@ -147,7 +149,7 @@ def drop_repeated_lines(
 
     See :func:`repeated_lines` for what is dropped. NULL and empty texts have
     one empty line and come back as empty texts. Rows with equal ids count as one
-    document, but each keeps its own lines. Other columns pass through; columns
+    document, but each keeps its own lines; rows that repeat in full are alike. Other columns pass through; columns
     named ``n_lines`` or ``n_dropped`` are replaced.
     """
     maps = repeated_lines(documents, min_docs, min_chars, keep_first, id_col, text_col)

@@ -39,7 +39,8 @@ def encode_pieces(spark: SparkSession, text: str | Column, model_path: str) -> C
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids]), pa.int32()))
 
-    return encoded(text)
+    # So marked, the ids are computed once even where another column is made from them.
+    return encoded.asNondeterministic()(text)
 
 
 def decode_pieces(spark: SparkSession, ids: str | Column, model_path: str) -> Column:
