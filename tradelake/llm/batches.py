@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 
@@ -14,6 +15,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterat
             yield batch.slice(start, rows)
 
 
+def forget_rarest(known: dict, memory: int) -> None:
+    """Keep the first half of ``memory`` entries once there are more: frequent words are met, and so put in, first."""
+    if len(known) > memory:
+        for key in list(islice(known, memory // 2, None)):
+            del known[key]
+
+
 def texts_of(column: pa.Array) -> list[str]:
     """The texts of a column, NULL as the empty text."""
     return [text or "" for text in column.to_pylist()]

@@ -7,12 +7,22 @@ import os
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from tradelake.llm.batches import forget_rarest
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 WORDS_PER_CALL = 2000
 MARKS = ".,;:!?#$%&*"
 
 
+def _places_of_none(values: list) -> list[int]:
+    places, start = [], 0
+    for _ in range(values.count(None)):
+        places.append(values.index(None, start))
+        start = places[-1] + 1
+    return places
+
+
 class TextEncoder:
     """Token ids of whole texts, exactly as the tokenizer gives them without added special tokens.
 
@@ -39,14 +49,14 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned integers of ``dtype``."""
-        if len(self._known) > self._memory:
-            self._known.clear()
-        opening, words, found, unseen = [], [], [], set()
+        forget_rarest(self._known, self._memory)
+        opening, words, found, gaps, unseen = [], [], [], [], set()
         for text in texts:
             first, *rest = text.split(" ")
             ids = list(map(self._known.get, rest))
-            if None in ids:
-                unseen.update(word for word, i in zip(rest, ids) if i is None)
+            missing = _places_of_none(ids)
+            unseen.update(map(rest.__getitem__, missing))
+            gaps.append(missing)
             opening.append(first)
             words.append(rest)
             found.append(ids)
@@ -58,13 +68,11 @@ class TextEncoder:
                 or (words[i] and opening[i][-1:].isspace())
                 or (loose and not loose.isdisjoint(words[i]))
             ):
-                opening[i], words[i], found[i] = text, [], []
-        return [
-            first + b"".join(self._known[word] if i is None else i for word, i in zip(rest, ids))
-            if None in ids
-            else first + b"".join(ids)
-            for first, rest, ids in zip(self._ids(self.tokenizer, opening), words, found)
-        ]
+                opening[i], words[i], found[i], gaps[i] = text, [], [], []
+        for rest, ids, missing in zip(words, found, gaps):
+            for place in missing:
+                ids[place] = self._known[rest[place]]
+        return [first + b"".join(ids) for first, ids in zip(self._ids(self.tokenizer, opening), found)]
 
     def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 import numpy as np
 import xxhash
 
+from tradelake.llm.batches import forget_rarest
+
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 NONZERO = 4
 
@@ -19,8 +21,7 @@ class WordBuckets:
         self.buckets, self._memory, self._known = buckets, memory, {}
 
     def of(self, text: str) -> np.ndarray:
-        if len(self._known) > self._memory:
-            self._known.clear()
+        forget_rarest(self._known, self._memory)
         words = text.split()
         found = list(map(self._known.get, words))
         if None in found:

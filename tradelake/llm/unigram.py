@@ -10,6 +10,8 @@ import ahocorasick
 import numpy as np
 import sentencepiece
 
+from tradelake.llm.batches import forget_rarest
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -135,8 +137,7 @@ class UnigramVocabulary:
         return SEGMENT.findall(normal) if self.by_word else [normal]
 
     def _each(self, text: str, known: dict, compute) -> list:
-        if len(known) > self._memory:
-            known.clear()
+        forget_rarest(known, self._memory)
         segments = self._segments(text)
         results = list(map(known.get, segments))
         if None in results:
