@@ -67,7 +67,7 @@ def write_token_files(
 
     store, path = _store(folder)
     store.create_dir(path, recursive=True)
-    ordered = documents.select(id_col, text_col).repartitionByRange(id_col, text_col).sortWithinPartitions(id_col, text_col)
+    ordered = documents.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
     files = sorted(row for row in ordered.mapInArrow(write, MANIFEST).collect() if row.documents)
     bases = accumulate((row.tokens for row in files), initial=0)
     rows = [(*row, base) for row, base in zip(files, bases)]
