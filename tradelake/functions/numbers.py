@@ -39,8 +39,23 @@ def lenient_amount(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0.0), lambda acc, t: acc + t.cast("double"))
 
 
-def token_count(tokens: Column) -> Column:
-    return F.size(tokens)
+def _grouped_number(thousands: str, decimal: str) -> str:
+    """Pattern of a number whose thousands are written in groups of three or not marked at all."""
+    return rf"^[+-]?([0-9]+|[0-9]{{1,3}}([{thousands}][0-9]{{3}})+)([{decimal}][0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def corrected_amount(text: Column) -> Column:
+    """One reading for amounts in either notation: ``12,345.67`` and ``1.234,56``, with or without ``USD`` before them.
+
+    A text that fits both is read with the comma between thousands. Text that
+    fits neither, such as two numbers in one cell, has no amount.
+    """
+    bare = F.regexp_replace(F.regexp_replace(text, r"^\s*(USD)?\s*", ""), r"\s+$", "")
+    point = F.replace(bare, F.lit(","), F.lit(""))
+    comma = F.replace(F.replace(bare, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+    return F.when(bare.rlike(_grouped_number(",", ".")), point.try_cast("double")).when(
+        bare.rlike(_grouped_number(".", ",")), comma.try_cast("double")
+    )
 
 
 def is_finite(value: Column) -> Column:

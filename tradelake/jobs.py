@@ -236,6 +236,34 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_products(_silver(spark, folder))
 
 
+# --- explanations ----------------------------------------------------------------
+
+def delivery_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.delivery_lag_by_month(_catalog(_deliveries(spark, folder)))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.quarantine_summary(invalid_lines(spark, folder))
+
+
+def implied_rate_outliers(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    return diagnostics.implied_rate_outliers(_silver(spark, folder), factor)
+
+
+def destination_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.destination_change_drivers(destination_line_average(spark, folder))
+
+
+def exporter_month_topk_shares_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _silver(spark, folder)
+    return exporters.firm_topk_shares(silver, exporters.exporter_identity_clusters(silver))
+
+
+def exporter_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _silver(spark, folder)
+    return exporters.exporter_profiles(silver, exporters.exporter_identity_clusters(silver))
+
+
 # --- further reports -------------------------------------------------------------
 
 def customs_office_month_totals(spark: SparkSession, folder: str) -> DataFrame:

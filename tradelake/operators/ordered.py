@@ -70,3 +70,27 @@ def max_of_strictly_earlier(
     return joined.select(
         *df.columns, F.greatest(F.col("max_before"), F.max(value).over(earlier)).alias("earlier_max")
     )
+
+
+def group_medians(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """The exact median of ``value`` per ``group``, as ``median``: the mean of the two middle values of an even number.
+
+    Equal values are counted first, so a frequent one is a single row. The counts
+    are range-partitioned by group and value, so one large group spreads over
+    many tasks; the broadcast offsets are one row per partition and group in it.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    spread = _range_partitioned(counts, [F.col(group), F.col(value)], partitions)
+    stats = spread.groupBy(_PART, group).agg(F.sum("n").alias("part_n"))
+    same = Window.partitionBy(group)
+    before = same.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        _PART, group, F.coalesce(F.sum("part_n").over(before), F.lit(0)).alias("before"), F.sum("part_n").over(same).alias("total")
+    )
+    within = Window.partitionBy(_PART, group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = spread.join(F.broadcast(offsets), [_PART, group]).withColumn("upto", F.col("before") + F.sum("n").over(within))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("upto") >= position) & (F.col("upto") - F.col("n") < position), F.col(value)))
+
+    return placed.groupBy(group).agg(((at(F.expr("(total + 1) div 2")) + at(F.expr("total div 2 + 1"))) / 2).alias("median"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tradelake.sql.silver import FILE_CATALOG_SQL, money, money_total, strict_number, with_catalog, with_lenient, with_silver
+from tradelake.sql.silver import FILE_CATALOG_SQL, INVALID_LINES_SQL, money, money_total, strict_number, with_catalog, with_lenient, with_silver
 
 _USD = money_total("valor_fob_usd_num")
 
@@ -362,3 +362,54 @@ SELECT ingest_month, modo_transporte, CAST(t AS DOUBLE) AS total_fob,
        THEN CAST(t AS DOUBLE) / CAST(sum(t) OVER (PARTITION BY ingest_month) AS DOUBLE) END AS share
 FROM m
 """)
+
+# --- explanations ---------------------------------------------------------------
+
+DELIVERY_LAG_BY_MONTH_SQL = with_catalog("""
+, lags AS (
+  SELECT yyyymm AS ingest_month,
+    epoch_us(arrival_ts - (CAST(strptime(yyyymm || '01', '%Y%m%d') AS TIMESTAMP) + INTERVAL 1 MONTH)) / 86400e6 AS lag
+  FROM catalog WHERE counted
+)
+SELECT ingest_month, count(*) AS files, min(lag) AS first_lag_days, median(lag) AS median_lag_days, max(lag) AS last_lag_days
+FROM lags GROUP BY 1
+""")
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH texts AS (
+  SELECT ingest_month, reason, raw_value, count(*) AS n FROM ({INVALID_LINES_SQL}) GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ingest_month, reason ORDER BY n DESC, raw_value) AS r FROM texts
+)
+SELECT ingest_month, reason, CAST(sum(n) AS BIGINT) AS invalid_values, count(*) AS distinct_values,
+  list(raw_value ORDER BY r) FILTER (WHERE r <= 10) AS top_values, list(n ORDER BY r) FILTER (WHERE r <= 10) AS top_counts
+FROM ranked GROUP BY 1, 2
+"""
+
+IMPLIED_RATE_OUTLIERS_SQL = with_silver("""
+, judged AS (
+  SELECT file_id, ingest_month, row_hash, valor_fob_usd_num, valor_fob_pesos_num,
+         valor_fob_pesos_num / valor_fob_usd_num AS implied_rate
+  FROM silver
+  WHERE isfinite(valor_fob_usd_num) AND isfinite(valor_fob_pesos_num) AND valor_fob_usd_num > 0 AND valor_fob_pesos_num > 0
+), rates AS (SELECT ingest_month, median(implied_rate) AS month_rate FROM judged GROUP BY 1)
+SELECT judged.*, month_rate FROM judged JOIN rates USING (ingest_month)
+WHERE implied_rate > 2 * month_rate OR implied_rate < month_rate / 2
+""")
+
+DESTINATION_CHANGE_DRIVERS_SQL = f"""
+WITH a AS (
+  SELECT ingest_month AS m, pais_destino_final AS d, valued_lines AS n, coalesce(total_fob, 0) AS v
+  FROM ({DESTINATION_LINE_AVERAGE_SQL})
+), months AS (SELECT m, lag(m) OVER (ORDER BY m) AS p FROM (SELECT DISTINCT m FROM a)),
+places AS (
+  SELECT DISTINCT months.m, p, d FROM months JOIN a ON a.m = months.m OR a.m = p WHERE p IS NOT NULL
+), pairs AS (
+  SELECT places.m, places.d, coalesce(x.n, 0) AS n0, coalesce(x.v, 0) AS v0, coalesce(y.n, 0) AS n1, coalesce(y.v, 0) AS v1
+  FROM places LEFT JOIN a x ON x.m = p AND x.d IS NOT DISTINCT FROM places.d
+  LEFT JOIN a y ON y.m = places.m AND y.d IS NOT DISTINCT FROM places.d
+), effects AS (SELECT *, CASE WHEN n0 = 0 THEN v1 - v0 ELSE (n1 - n0) * v0 / n0 END AS lines_effect FROM pairs)
+SELECT m AS ingest_month, d AS pais_destino_final, v0 AS previous_fob, v1 AS total_fob, v1 - v0 AS change, lines_effect,
+       v1 - v0 - lines_effect AS value_effect
+FROM effects
+"""
