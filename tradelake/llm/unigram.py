@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -62,8 +63,39 @@ class UnigramVocabulary:
             yield text[at], ending
             at, ending = at + 1, []
 
+    def _is_plain(self, text: str) -> bool:
+        """True for a text that fits into the window and whose characters are all pieces, so that none is unknown."""
+        return len(text) <= 2 * self.longest and self.singles.issuperset(text)
+
+    def _plain_count(self, text: str) -> int:
+        """``count_of`` for a plain text: each match of the automaton is one step."""
+        scores, counts = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1)
+        for end, (length, score, _) in self.automaton.iter(text):
+            start = end + 1 - length
+            total = scores[start] + score
+            if total > scores[end + 1]:
+                scores[end + 1], counts[end + 1] = total, counts[start] + 1
+        return counts[-1]
+
+    def _plain_ids(self, text: str) -> list[int]:
+        """``ids_of`` for a plain text: each match of the automaton is one step."""
+        end = len(text)
+        scores, back = [0.0] + [-np.inf] * end, [(0, 0)] * (end + 1)
+        for last, (length, score, piece) in self.automaton.iter(text):
+            total = scores[last + 1 - length] + score
+            if total > scores[last + 1]:
+                scores[last + 1], back[last + 1] = total, (length, piece)
+        ids = []
+        while end:
+            length, piece = back[end]
+            ids.append(piece)
+            end -= length
+        return ids[::-1]
+
     def count_of(self, text: str) -> int:
         """Number of pieces of a normalised text; keeps score and count of the last few positions only."""
+        if self._is_plain(text):
+            return self._plain_count(text)
         # Of each position back to the longest piece: score, pieces, ends in an unknown piece.
         recent = [(0.0, 0, False)]
         for character, ending in self._steps(text):
@@ -87,6 +119,8 @@ class UnigramVocabulary:
         until all paths that can still win meet at one position; ids up to there
         are final and leave the window.
         """
+        if self._is_plain(text):
+            return self._plain_ids(text)
         ids: list[int] = []
         scores, back = [0.0], []  # back[i]: length and id of the best piece that ends i + 1 after the last final position
 
@@ -152,7 +186,7 @@ class UnigramVocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
-        packed = self._each(text, self._ids, lambda segment: np.array(self.ids_of(segment), "<i4").tobytes())
+        packed = self._each(text, self._ids, lambda segment: array("i", self.ids_of(segment)).tobytes())
         return np.frombuffer(b"".join(packed), "<i4")
 
     @cached_property
