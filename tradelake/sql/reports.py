@@ -413,3 +413,33 @@ SELECT m AS ingest_month, d AS pais_destino_final, v0 AS previous_fob, v1 AS tot
        v1 - v0 - lines_effect AS value_effect
 FROM effects
 """
+
+LOAD_SKIPPING_KNOWN_CONTENT_SQL = with_catalog(f"""
+, files AS (
+  SELECT file_id, yyyymm, row_number() OVER (PARTITION BY content ORDER BY arrival_ts, file_id) = 1 AS loaded
+  FROM catalog WHERE counted
+), lines AS (
+  SELECT yyyymm, count(*) AS n, {money_total("usd")} AS total
+  FROM (SELECT yyyymm, {strict_number("valor_fob_usd")} AS usd FROM declaration_lines JOIN files USING (file_id) WHERE loaded)
+  GROUP BY 1
+)
+SELECT yyyymm AS ingest_month, count_if(loaded) AS loaded_files, count_if(NOT loaded) AS skipped_files,
+  coalesce(any_value(n), 0) AS rows, any_value(total) AS total_fob_usd
+FROM files LEFT JOIN lines USING (yyyymm) GROUP BY 1
+""")
+
+CORRECTED_PRODUCT_TOTALS_SQL = with_silver(r"""
+, texts AS (
+  SELECT ingest_month, regexp_replace(regexp_replace(subpartida, '^\s+|\s+$', '', 'g'), '[.]0$', '') AS code,
+    regexp_replace(regexp_replace(valor_fob_usd, '^\s*(USD)?\s*', ''), '\s+$', '') AS t
+  FROM silver
+), readings AS (
+  SELECT ingest_month, CASE WHEN regexp_full_match(code, '[0-9]{9}') THEN '0' || code ELSE code END AS subpartida,
+    CASE WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)([.][0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(replace(t, ',', '') AS DOUBLE)
+         WHEN regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}([.][0-9]{3})+)(,[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(replace(replace(t, '.', ''), ',', '.') AS DOUBLE) END AS amount
+  FROM texts
+)
+SELECT ingest_month, subpartida, substr(subpartida, 1, 2) AS hs2, count(*) AS lines, count_if(amount IS NULL) AS unvalued_lines,
+""" + f"{money_total('amount')} AS total_fob FROM readings GROUP BY 1, 2")
