@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.jobs import table, tokenizer_file
@@ -21,9 +21,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(F.coalesce(quality_score(docs, model), F.lit(1.0)) >= 0.5)
 
 
+def one_row_each(docs: DataFrame, key: Column) -> DataFrame:
+    """One whole row for each value of ``key``: the one with the smallest id, then text. A NULL id comes after all others.
+
+    Rows are compared before they are shuffled, so a value that most rows share is no burden for one task.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text", *others)
+    return docs.groupBy(key.alias("key")).agg(F.min(row).alias("row")).select(*(F.col(f"row.{c}") for c in docs.columns))
+
+
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the lines that ten of them or more share; ``n_chars`` follows the new text."""
-    kept = drop_repeated_lines(docs, min_docs=10, min_chars=1, keep_first=False)
+    """One document of each text, without the lines that ten or more of them share; ``n_chars`` follows the new text.
+
+    Copies go first, as their lines would pass for common ones. A common line stays in the first document that has it,
+    so of many texts that differ in a few words one is left whole.
+    """
+    texts = one_row_each(docs, F.md5("text"))
+    kept = drop_repeated_lines(texts, min_docs=10, min_chars=1, whole_first=True)
     changed = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(docs.columns)
 

@@ -48,10 +48,11 @@ def line_keys(documents: DataFrame, id_col: str, text_col: str, min_chars: int)
     return documents.select(F.col(id_col).cast("long"), text_col).mapInArrow(keys, ", ".join(FOUND.split(", ")[:5]))
 
 
-def _judge(min_docs: int, keep_first: bool):
+def _judge(min_docs: int, spared: list[str]):
     """A task's verdict on its sorted lines: ``drop``, or ``open`` where the run of equal keys touches an edge of the
     partition and may go on in the next one.
 
+    Lines that equal their run's first in all ``spared`` columns stay; with none, no line does.
     Only the lines of a run's first ``min_docs`` documents are held until the
     run ends; whatever follows them is surely dropped and goes out at once.
     """
@@ -76,8 +77,8 @@ def _judge(min_docs: int, keep_first: bool):
             late, last = nth > min_docs, run == len(starts) - 1
             edge = (run == 0) & first_run
             drop = (np.maximum.reduceat(nth, starts) >= min_docs)[run]
-            if keep_first:
-                drop &= lines != lines[starts][run]  # a repeated row has the same first line twice
+            if spared:  # a repeated row has the same first line twice
+                drop &= np.any([lines[name] != lines[name][starts][run] for name in spared], axis=0)
             yield told(lines[late | (drop & ~last & ~edge)], "drop")
             yield told(lines[edge & ~last & ~late], "open")
             held, first_run = lines[last & ~late], first_run and len(starts) == 1
@@ -93,24 +94,27 @@ def repeated_lines(
     keep_first: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
+    whole_first: bool = False,
 ) -> DataFrame:
     """The lines to drop, as one compressed bitmap per document: ``doc`` (its id), ``row`` (hash of its text) and
     ``keep`` (a zlib-compressed bitmap, little bit order, 1 for lines that stay; lines beyond its end stay).
 
     A line is dropped when its key is found in at least ``min_docs`` documents;
-    with ``keep_first`` its first occurrence in document order stays. Line hashes are
+    with ``keep_first`` its first occurrence in document order stays, with ``whole_first``
+    all occurrences in that first document. Line hashes are
     range-partitioned and sorted by hash, document and line, and each task
     reads them as a stream. A very common line spreads over many partitions:
     only the few lines at partition edges are compared across them.
     """
+    spared = ["doc", "row"] if whole_first else ["doc", "row", "line"] if keep_first else []
     lines = line_keys(documents, id_col, text_col, min_chars)
-    judged = lines.repartitionByRange(*KEY).sortWithinPartitions(*KEY).mapInArrow(_judge(min_docs, keep_first), FOUND)
+    judged = lines.repartitionByRange(*KEY).sortWithinPartitions(*KEY).mapInArrow(_judge(min_docs, spared), FOUND)
     judged = reliable_checkpoint(judged)
     open_ = judged.where("state = 'open'")
     runs = open_.groupBy("hi", "lo").agg(F.count_distinct("doc").alias("docs"), F.min(F.struct("doc", "row", "line")).alias("first"))
     settled = open_.join(runs.where(F.col("docs") >= min_docs), ["hi", "lo"])
-    if keep_first:
-        settled = settled.where(F.struct("doc", "row", "line") != F.col("first"))
+    if spared:
+        settled = settled.where(F.struct(*spared) != F.struct(*(F.col(f"first.{name}") for name in spared)))
     dropped = judged.where("state = 'drop'").select("doc", "row", "line").union(settled.select("doc", "row", "line"))
 
     @F.arrow_udf("binary")
@@ -143,6 +147,7 @@ def drop_repeated_lines(
     keep_first: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
+    whole_first: bool = False,
 ) -> DataFrame:
     """Every document with its repeated lines taken out of ``text_col``, and two more columns, ``n_lines`` (before
     dropping) and ``n_dropped``.
@@ -152,7 +157,7 @@ def drop_repeated_lines(
     document, but each keeps its own lines; rows that repeat in full are alike. Other columns pass through; columns
     named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    maps = repeated_lines(documents, min_docs, min_chars, keep_first, id_col, text_col)
+    maps = repeated_lines(documents, min_docs, min_chars, keep_first, id_col, text_col, whole_first)
 
     @F.arrow_udf("long")
     def keyed(texts: pa.Array) -> pa.Array:
