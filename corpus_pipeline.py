@@ -22,13 +22,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_row_each(docs: DataFrame, key: Column) -> DataFrame:
-    """One whole row for each value of ``key``: the one with the smallest id, then text. A NULL id comes after all others.
+    """One whole ``row`` for each value of ``key``: the one with the smallest id, then text. A NULL id comes after all others.
 
     Rows are compared before they are shuffled, so a value that most rows share is no burden for one task.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text", *others)
-    return docs.groupBy(key.alias("key")).agg(F.min(row).alias("row")).select(*(F.col(f"row.{c}") for c in docs.columns))
+    return docs.groupBy(key.alias("key")).agg(F.min(row).alias("row"))
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,17 +37,18 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Copies go first, as their lines would pass for common ones. A common line stays in the first document that has it,
     so of many texts that differ in a few words one is left whole.
     """
-    texts = one_row_each(docs, F.md5("text"))
+    texts = one_row_each(docs, F.md5("text")).select("row.*").select(docs.columns)
     kept = drop_repeated_lines(texts, min_docs=10, min_chars=1, whole_first=True)
     changed = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=4, radius=4)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id. Ids may be NULL or name several texts."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5("text").alias("text"))
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), shingle_words=4, radius=4, id_col="key")
+    chosen = groups.select(F.col("component_id").alias("key")).distinct()
+    return one_row_each(docs, key).join(chosen, "key", "left_semi").select("row.*").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,3 +33,15 @@ def test_a_text_with_many_copies_is_packed_once_and_whole(spark, scratch):
     assert got[1] == rows[0][1]
     assert [i for i, text in got.items() if sentence(1) in text] == [10] and got[10] == copied
     assert [i for i, text in got.items() if sentence(3) in text] == [30] and got[30] == versions[0]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    first, second, third, fourth, fifth = (sentence(seed, 200) for seed in range(10, 15))
+    rows = [(1, first), (1, first), (2, first)]  # a repeated row and a copy
+    rows += [(None, second), (None, second), (None, third), (3, third), (None, None), (None, "")]
+    rows += [(4, fourth), (5, fourth), (5, fifth)]  # one id with two texts, one of them a copy
+    rows += [(6, sentence(15, 200)), (6, sentence(16, 200))]
+    got = corpus_pipeline.one_of_each_group(spark, table(spark, rows), "")
+    assert got.columns == [c.split()[0] for c in COLUMNS.split(", ")]
+    want = [(1, first), (None, second), (3, third), (None, None), (4, fourth), (5, fifth), *rows[-2:]]
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in got.collect()))) == sorted(map(repr, want))
