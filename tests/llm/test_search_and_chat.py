@@ -73,3 +73,16 @@ def test_only_the_longest_snapshot_is_rendered(spark):
         **long,
     }
     assert render_conversations(table.where("false")).count() == 0
+
+
+def test_parts_are_cut_by_place_not_by_turn(spark):
+    # Made-up chat turns: without an id or turn, with one turn number for all, and all alike.
+    rows = [(None, None, "user", f"{i:04}") for i in range(2500)] + [(1, 7, "user", f"{i:04}") for i in range(1200)] + [(2, 0, "user", "ok")] * 1001
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(4)
+    got = {(r.conv_id, r.part): (r.n_turns, r.text) for r in render_conversations(table, "", "", "|").collect()}
+    assert {key: n for key, (n, _) in got.items()} == {
+        (None, 0): 1000, (None, 1): 1000, (None, 2): 500, (1, 0): 1000, (1, 1): 200, (2, 0): 1000, (2, 1): 1
+    }
+    for conversation, n in ((None, 2500), (1, 1200)):
+        text = "".join(got[key][1] for key in sorted((k for k in got if k[0] == conversation), key=lambda k: k[1]))
+        assert text == "".join(f"user{i:04}|" for i in range(n))

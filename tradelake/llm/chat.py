@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.runtime import reliable_checkpoint
@@ -84,12 +84,29 @@ def turn_prefixes(conversations: DataFrame) -> DataFrame:
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:
     """Ids of the conversations that no longer one begins with; of equal conversations, the smallest id. ``copies``
-    says how many were equal."""
+    says how many were equal, ``n`` how many turns each has."""
     prefixes = turn_prefixes(conversations)
     whole = prefixes.groupBy("conv_id").agg(F.max("n").alias("n"), F.max_by("hash", "n").alias("hash"))
     distinct = whole.groupBy("n", "hash").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("copies"))
     continued = prefixes.where("n > 1").select((F.col("n") - 1).alias("n"), F.col("before").alias("hash")).distinct()
-    return distinct.join(continued, ["n", "hash"], "left_anti").select("conv_id", "copies")
+    return distinct.join(continued, ["n", "hash"], "left_anti").select("conv_id", "copies", "n")
+
+
+def _in_parts(rows: DataFrame, turns: int) -> DataFrame:
+    """Add ``part``: the row's place in its conversation, by turn, role and text, divided by ``turns``.
+
+    Rows are range-partitioned, so a long conversation spreads over tasks; how many of its rows lie in earlier
+    partitions is added to the place in the own one. Range bounds hold the beginning of a text only.
+    """
+    spread = rows.repartitionByRange("conv_id", "turn", "role", F.left("text", F.lit(50)))
+    ordered = spread.sortWithinPartitions("conv_id", "turn", "role", "text")
+    numbered = reliable_checkpoint(ordered.withColumn("row", F.monotonically_increasing_id()))
+    task = F.shiftright("row", 33)
+    runs = numbered.groupBy(task.alias("task"), F.col("conv_id").alias("conv")).agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("conv").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("task", "conv", (F.col("first") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("start"))
+    joined = numbered.join(starts, (task == F.col("task")) & F.col("conv_id").eqNullSafe(F.col("conv")))
+    return joined.select(*rows.columns, F.floor((F.col("row") - F.col("start")) / turns).alias("part"))
 
 
 def render_conversations(
@@ -104,11 +121,15 @@ def render_conversations(
     a NULL ``turn`` comes first, a NULL ``conv_id`` is a conversation as any
     other. Repeated rows are repeated turns. Other columns are not read.
     """
-    kept = maximal_conversations(conversations).select(F.col("conv_id").alias("kept"))
+    kept = reliable_checkpoint(maximal_conversations(conversations).select(F.col("conv_id").alias("kept"), "n"))
     rows = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-    chosen = rows.join(kept, F.col("conv_id").eqNullSafe(F.col("kept")), "left_semi")
-    part = F.coalesce(F.floor(F.col("turn") / turns), F.lit(0)).alias("part")
-    grouped = chosen.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+
+    def chosen(which: Column) -> DataFrame:
+        return rows.join(kept.where(which), F.col("conv_id").eqNullSafe(F.col("kept")), "left_semi")
+
+    short = chosen(F.col("n") <= turns).withColumn("part", F.lit(0).cast("long"))
+    parts = short.union(_in_parts(chosen(F.col("n") > turns), turns))
+    grouped = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     pieces = F.transform(
         "turns",
         lambda t: F.concat(
