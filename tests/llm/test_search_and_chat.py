@@ -55,6 +55,13 @@ def test_searches_of_few_or_no_rows(spark):
         assert nearest_codes(codes, codes, k=10).count() == count
 
 
+def test_results_hold_no_queries(vectors):
+    table = vectors[0].where("vec_id < 300")
+    codes = table.select("vec_id", sign_code("embedding").alias("code"))
+    for found in (nearest_vectors(table, table, k=2, query_block=150), nearest_codes(codes, codes, k=2, query_block=150)):
+        assert "MapInArrow" not in found._jdf.queryExecution().toString()
+
+
 def test_only_the_longest_snapshot_is_rendered(spark):
     # Made-up chat turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "bye")]

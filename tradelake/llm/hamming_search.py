@@ -90,7 +90,7 @@ def nearest_codes(
     The codes are dealt evenly to tasks, which index them in shards of at most
     ``shard_rows`` and answer all queries; the best of all shards are merged.
     Queries go to the tasks in blocks of at most about ``query_block`` rows of 16
-    bytes. Of equal codes only the k + 1 smallest ids can be among the nearest, so the others
+    bytes, and the driver holds one block at a time. Of equal codes only the k + 1 smallest ids can be among the nearest, so the others
     are left out of the index. Rows without a code or id take no part; with fewer rows than
     ``k``, all are returned; repeated rows are returned once each.
     """
@@ -104,8 +104,9 @@ def nearest_codes(
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks)))
     results = dealt.sparkSession.createDataFrame([], FOUND)
     for number in range(blocks):
-        rows = asked.where(block == number).collect()
-        results = results.union(dealt.mapInArrow(_search(rows, k, shard_rows), FOUND))
+        found = dealt.mapInArrow(_search(asked.where(block == number).collect(), k, shard_rows), FOUND)
+        results = results.union(reliable_checkpoint(found))
+        del found  # with its queries, before the next block comes
     nearest = Window.partitionBy("query_id").orderBy("distance", "vec_id")
     ranked = results.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "distance")

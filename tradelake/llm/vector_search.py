@@ -74,7 +74,7 @@ def nearest_vectors(
     each with its own graph; a beam search of ``beam`` points queries every shard, and the best
     of all are merged. Of equal vectors only the k + 1 smallest ids can be
     among the nearest, so the others are left out of the graphs. Queries
-    go to the tasks in blocks of at most about ``query_block`` rows. NULL ids and
+    go to the tasks in blocks of about ``query_block`` rows, and the driver holds one block at a time. NULL ids and
     unusable vectors take no part (see :func:`usable_vectors`); a repeated row counts once.
     """
     rows = usable_vectors(table, id_col, vector_col)
@@ -86,7 +86,9 @@ def nearest_vectors(
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks)))
     results = shards.sparkSession.createDataFrame([], FOUND)
     for number in range(blocks):
-        results = results.union(shards.mapInArrow(_search(asked.where(block == number).collect(), k, beam), FOUND))
+        found = shards.mapInArrow(_search(asked.where(block == number).collect(), k, beam), FOUND)
+        results = results.union(reliable_checkpoint(found))
+        del found  # with its queries, before the next block comes
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
