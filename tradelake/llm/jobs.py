@@ -8,12 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.llm.alignment import align_tokens, piece_count, score_links
 from tradelake.llm.chat import render_conversations
 from tradelake.llm.hamming_search import nearest_codes, sign_code
 from tradelake.llm.line_dedup import drop_repeated_lines
+from tradelake.llm.line_rules import clean_lines, keeps_enough, too_short_or_repeated
 from tradelake.llm.packing import pack_documents
 from tradelake.llm.pieces import decode_pieces, encode_pieces, token_count
 from tradelake.llm.quality import quality_score, train_quality_model
+from tradelake.llm.runs import collapse_runs
 from tradelake.llm.simhash import near_duplicates
 from tradelake.llm.token_files import read_token_files, write_token_files
 from tradelake.llm.vector_search import nearest_vectors
@@ -94,3 +97,50 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality_model(documents, table(spark, folder, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out, quality_score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it is kept once lines that break a rule are gone."""
+    cleaned = table(spark, folder, "documents").select("doc_id", clean_lines("text").alias("c"))
+    return cleaned.select(
+        "doc_id",
+        *[f"c.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        too_short_or_repeated(F.col("c")).alias("base_failed"),
+        (~too_short_or_repeated(F.col("c")) & keeps_enough(F.col("c"))).alias("kept"),
+        *[f"c.{name}" for name in ("n_lines", "n_punctuation", "n_navigation", "n_boilerplate")],
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how common their links are in all documents."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), piece_count(model))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def run_digest(documents: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = documents.select("doc_id", collapse_runs("text").alias("r"))
+    # The smallest of these is the longest run; of equally long ones the first.
+    ordered = F.transform("r.runs", lambda run: F.struct((-run["length"]).alias("minus"), run["start"].alias("start"), run["period"].alias("period")))
+    lines = F.transform("r.runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    digests = found.select(
+        "doc_id",
+        F.size("r.runs").cast("long").alias("n_runs"),
+        F.array_min(ordered).alias("top"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("r.text", 256).alias("collapsed_sha256"),
+    )
+    length = -F.col("top.minus")
+    return digests.select(
+        "doc_id",
+        "n_runs",
+        "top.start",
+        length.alias("length"),
+        "top.period",
+        F.floor(1000 * length / F.col("top.period")).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
