@@ -10,7 +10,7 @@ from tests.llm.test_text_operators import sentence
 from tradelake.llm.line_rules import clean_lines, fault, keeps_enough, too_short_or_repeated
 
 PROSE = "\n".join(sentence(seed, 30) + "." for seed in range(4))
-MENU = "\n".join(" | ".join(sentence(seed, 8).split()) for seed in range(20, 40))
+MENU = "\n".join(f"home{i} | news{i} | about{i} | contact{i}" for i in range(20))
 NOISE = " ".join(f"{word}###" for word in sentence(9, 60).split())
 TEXTS = {
     1: PROSE,
