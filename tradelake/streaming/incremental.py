@@ -13,18 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.functions.money import MONEY_TYPE, money
-from tradelake.operators import quality
-from tradelake.operators.silver import clean_lines
-from tradelake.plans import batch, landing
-from tradelake.plans.storage import Lake, path_exists
-from tradelake.runtime import broadcast_if_small
-from tradelake.schema import PERIOD
+from tradelake.plans import batch
+from tradelake.plans.storage import Lake
 from tradelake.sources.decoded import deliveries_from_files
-from tradelake.sources.incoming import ANY_AGE, file_catalog
+from tradelake.sources.incoming import ANY_AGE
 from tradelake.sources.tables import Deliveries
 
 StageHook = Callable[[str, str], None]
@@ -95,91 +89,3 @@ def incremental_load(
             records.unpersist()
 
     _run(files, handle, checkpoint)
-
-
-REGISTRY_SCHEMA = "file_id bigint, source_name string, reject_reason string, epoch bigint"
-TOTALS_PART_SCHEMA = f"ingest_month string, lines bigint, total_dec {MONEY_TYPE}, epoch bigint"
-QUALITY_PART_SCHEMA = (
-    "ingest_month string, numero_serie string, rows bigint, null_valorfob bigint, "
-    "negative_valorfob bigint, null_nit_exportador bigint, epoch bigint"
-)
-
-
-def _read_other_epochs(spark: SparkSession, path: str, schema: str, epoch: int) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("epoch") != epoch)
-
-
-def _write_epoch(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
-
-
-def stream_month_aggregates(
-    files: DataFrame,
-    headers: DataFrame,
-    lines: DataFrame,
-    state_dir: str,
-    checkpoint: str,
-    incoming_dir: str,
-    on_stage: StageHook | None = None,
-) -> None:
-    """Maintain additive per-month aggregates of counted lines as files stream in.
-
-    Per micro-batch: decide which files count (first accepted delivery of a
-    name, readable, no header collision) against a registry of names seen in
-    earlier batches; aggregate their lines into per-month line counts and
-    exact decimal sums, and per (month, serial) quality counts; write both
-    under the batch's epoch, together with the batch's registry entries.
-    Rerunning an epoch replaces its own outputs and ignores its own registry
-    entries, so no line is ever counted twice. The partial tables stay small
-    (months, and months x serial numbers).
-    """
-    registry_path = f"{state_dir}/registry"
-    totals_path = f"{state_dir}/month_totals"
-    quality_path = f"{state_dir}/quality_counts"
-
-    def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        spark = batch_df.sparkSession
-        records = batch_df.persist()
-        try:
-            catalog = file_catalog(records, headers, incoming_dir)
-            registry = _read_other_epochs(spark, registry_path, REGISTRY_SCHEMA, epoch_id)
-            new = landing.new_listed_files(catalog, registry).persist()
-            counted = new.where("accepted AND NOT sheets_error AND NOT header_collision").select(
-                "file_id", F.col("yyyymm").alias(PERIOD)
-            )
-            silver = clean_lines(lines.join(broadcast_if_small(counted), "file_id"))
-            totals = silver.groupBy(PERIOD).agg(
-                F.count(F.lit(1)).alias("lines"), F.sum(money(F.col("valor_fob_usd_num"))).alias("total_dec")
-            )
-            _write_epoch(totals.withColumn("epoch", F.lit(epoch_id).cast("long")), totals_path)
-            counts = quality.quality_counts_by_serial(silver)
-            _write_epoch(counts.withColumn("epoch", F.lit(epoch_id).cast("long")), quality_path)
-            if on_stage is not None:
-                on_stage("aggregates", f"e{epoch_id:09d}")
-            entries = new.select("file_id", "source_name", "reject_reason", F.lit(epoch_id).cast("long").alias("epoch"))
-            _write_epoch(entries, registry_path)
-            new.unpersist()
-        finally:
-            records.unpersist()
-
-    _run(files, handle, checkpoint)
-
-
-def streamed_monthly_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current per-month line counts and FOB totals of a month-aggregate stream."""
-    parts = spark.read.schema(TOTALS_PART_SCHEMA).parquet(f"{state_dir}/month_totals")
-    return parts.groupBy(PERIOD).agg(
-        F.sum("lines").alias("lines"), F.sum("total_dec").cast("double").alias("total_fob_usd")
-    )
-
-
-def streamed_quality_report(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current per-month quality report; the distinct-serial ratio stays exact
-    because the partials are kept per serial number."""
-    parts = spark.read.schema(QUALITY_PART_SCHEMA).parquet(f"{state_dir}/quality_counts")
-    merged = parts.groupBy(PERIOD, "numero_serie").agg(
-        *[F.sum(c).alias(c) for c in ("rows", "null_valorfob", "negative_valorfob", "null_nit_exportador")]
-    )
-    return quality.quality_from_serial_counts(merged)
