@@ -81,7 +81,7 @@ class TokenAligner:
     that the tokens of one side do not spell.
     """
 
-    def __init__(self, tokenizer_json: str, model: bytes, memory: int = 800_000):
+    def __init__(self, tokenizer_json: str, model: bytes, memory: int = 350_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
