@@ -77,14 +77,20 @@ def ingest_new_files(
     return reliable_checkpoint(landing.manifest_rows(new, deliveries.files, described, batch_id, run_ts))
 
 
-def rebuild_silver(lines: DataFrame, counted: DataFrame, lake: Lake, months: list[str], run_ts: dt.datetime) -> DataFrame:
-    """Rewrite the given silver months from all their counted files' lines.
+def rebuild_silver(
+    lines: DataFrame | None, counted: DataFrame, lake: Lake, months: list[str], run_ts: dt.datetime
+) -> DataFrame:
+    """Rewrite the given silver months from the lines of all their counted files.
+
+    Without ``lines`` (a real incoming folder) they are decoded from the files' landed copies.
 
     Returns the rebuilt months as read back from storage (partition-pruned).
     One run record per month (month, rows_written, path) is written too.
     """
-    spark = lines.sparkSession
-    month_files = broadcast_if_small(counted.where(F.col(PERIOD).isin(months)))
+    spark = counted.sparkSession
+    if lines is None:
+        lines = deliveries_from_files(bronze_files(spark, lake.bronze, counted, months)).lines
+    month_files = broadcast_if_small(counted.where(F.col(PERIOD).isin(months)).select("file_id", PERIOD))
     rows = clean_lines(lines.join(month_files, "file_id")).select(*SILVER_COLUMNS).withColumn(
         "ingest_ts", F.lit(run_ts).cast("timestamp")
     )
@@ -190,8 +196,8 @@ def load(
     """Ingest every new file of ``deliveries`` and bring the lake up to date.
 
     Touched months (periods of newly accepted files) are rebuilt from all
-    their counted files: those recorded in the manifest plus this batch's.
-    When ``deliveries.lines`` is None (a real incoming folder), the lines of
+    deliveries that stand: those in the ledger plus this batch's. When
+    ``deliveries.lines`` is None (a real incoming folder), the lines of
     those files are decoded from their landed bronze copies.
     """
     spark = deliveries.files.sparkSession
@@ -202,15 +208,11 @@ def load(
     months = sorted(
         r[0] for r in new_rows.where(F.col("reject_reason").isNull()).select("yyyymm").distinct().collect()
     )
+    first = landing.decisions(new_rows.where(F.col("reject_reason").isNull()), False, batch_id, run_ts)
     if months:
-        manifest = landing.read_manifest(spark, lake).unionByName(new_rows.select(*landing.MANIFEST_SCHEMA.fieldNames()))
-        counted = landing.counted_from_manifest(manifest)
-        lines = deliveries.lines
-        if lines is None:
-            names = manifest.select("file_id", "source_name")
-            landed = bronze_files(spark, lake.bronze, counted.join(names, "file_id"), months)
-            lines = deliveries_from_files(landed).lines
-        silver_months = rebuild_silver(lines, counted, lake, months, run_ts)
+        ledger = landing.read_ledger(spark, lake).where(F.col("batch_id") != batch_id).unionByName(first)
+        counted = reliable_checkpoint(landing.standing_files(ledger))
+        silver_months = rebuild_silver(deliveries.lines, counted, lake, months, run_ts)
         _notify(on_stage, "silver", batch_id)
         if quarantine:
             write_quarantine(silver_months, lake, months)
@@ -219,31 +221,32 @@ def load(
             _notify(on_stage, "quality", batch_id)
             refresh_gold(silver_months, lake, months, run_ts)
             _notify(on_stage, "gold", batch_id)
+        landing.write_ledger(first, lake)
     landing.write_manifest(new_rows, lake)
     _notify(on_stage, "manifest", batch_id)
     return LoadResult(batch_id=batch_id, new_files=new_rows, months=months)
 
 
 def reload_month(deliveries: Deliveries, lake: Lake, incoming_dir: str, month: str) -> None:
-    """Reload one month from the latest delivery of each of its file names.
+    """Reload one month from the latest delivery of each of its file names, for good.
 
-    Within ``month``, each accepted name's latest-arriving delivery replaces
-    earlier ones (still subject to readability and header checks); the
-    month's silver partition, quality report and report rows are replaced,
-    or removed when no file remains. Other months are not touched.
+    The latest-arriving accepted delivery of each name in ``deliveries`` replaces the one that stood (if it cannot be
+    read, the name has no lines). That is written to the ledger first, so later loads of the month keep it, and one of
+    them completes a reload that was stopped. The new deliveries are landed over the old copies; then the month's silver
+    partition, quality report and report rows are replaced, or removed when no line remains. Other months are not touched.
     """
     spark = deliveries.files.sparkSession
+    run_ts = _now()
+    batch_id = f"reload-{month}-{run_ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     catalog = file_catalog(deliveries.files, deliveries.headers, incoming_dir)
     month_files = catalog.where(F.col("accepted") & (F.col("yyyymm") == month))
-    latest = month_files.groupBy("source_name").agg(F.max(F.struct("arrival_ts", "file_id")).alias("l")).select(
-        F.col("l.file_id").alias("file_id")
-    )
-    counted = (
-        month_files.join(latest, "file_id", "left_semi")
-        .where(~F.col("sheets_error") & ~F.col("header_collision"))
-        .select("file_id", F.col("yyyymm").alias(PERIOD))
-    )
-    run_ts = _now()
+    latest = month_files.groupBy("source_name").agg(F.max(F.struct("arrival_ts", "file_id"))["file_id"].alias("file_id"))
+    chosen = reliable_checkpoint(month_files.join(latest.select("file_id"), "file_id", "left_semi"))
+    standing = landing.standing_files(landing.read_ledger(spark, lake)).select("file_id")
+    changed = chosen.join(standing, "file_id", "left_anti").select("file_id", "yyyymm", "source_name", "source_path")
+    landing.land_files(changed.join(deliveries.files.select("file_id", "content"), "file_id"), lake)
+    landing.write_ledger(landing.decisions(chosen, True, batch_id, run_ts), lake)
+    counted = reliable_checkpoint(landing.standing_files(landing.read_ledger(spark, lake)).where(F.col(PERIOD) == month))
     silver_month = rebuild_silver(deliveries.lines, counted, lake, [month], run_ts)
     write_quarantine(silver_month, lake, [month])
     write_quality(silver_month, lake, [month])

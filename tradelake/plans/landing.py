@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tradelake.functions.hashing import file_digest
 from tradelake.plans.storage import Lake, read_table
-from tradelake.plans.tables import MANIFEST_SCHEMA
+from tradelake.plans.tables import LEDGER_SCHEMA, MANIFEST_SCHEMA
 from tradelake.runtime import reliable_checkpoint, spread_files
 
 LANDED_SCHEMA = StructType(
@@ -178,18 +178,49 @@ def manifest_rows(new_files: DataFrame, files: DataFrame, landed: DataFrame, bat
     )
 
 
+def _write_batch(rows: DataFrame, path: str) -> None:
+    """Write a batch's rows, replacing that batch's earlier ones."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
 def write_manifest(rows: DataFrame, lake: Lake) -> None:
-    """Record a batch's manifest rows, replacing that batch's earlier records."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(lake.manifest)
+    """Record a batch's manifest rows."""
+    _write_batch(rows, lake.manifest)
+
+
+def decisions(files: DataFrame, reload: bool, batch_id: str, run_ts: dt.datetime) -> DataFrame:
+    """Ledger rows by which these deliveries stand for their names from now on.
+
+    ``files`` holds accepted files with file_id, source_name, yyyymm, sheets_error and header_collision. A delivery
+    that cannot be read stands too, so its name has no lines.
+    """
+    return files.select(
+        "source_name",
+        F.col("yyyymm").alias("ingest_month"),
+        "file_id",
+        (~F.col("sheets_error") & ~F.col("header_collision")).alias("counts"),
+        F.lit(reload).alias("reload"),
+        F.lit(run_ts).cast("timestamp").alias("decided_ts"),
+        F.lit(batch_id).alias("batch_id"),
     )
 
 
-def counted_from_manifest(manifest: DataFrame) -> DataFrame:
-    """Recorded files whose lines belong in silver, with their period."""
-    return manifest.where(
-        F.col("reject_reason").isNull() & ~F.col("sheets_error") & ~F.col("header_collision")
-    ).select("file_id", F.col("yyyymm").alias("ingest_month"))
+def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
+    return read_table(spark, lake.ledger, LEDGER_SCHEMA)
+
+
+def write_ledger(rows: DataFrame, lake: Lake) -> None:
+    """Append a batch's decisions; no earlier batch's are changed."""
+    _write_batch(rows, lake.ledger)
+
+
+def standing_files(ledger: DataFrame) -> DataFrame:
+    """The deliveries whose lines belong in silver: file_id, source_name and ingest_month.
+
+    Of each name the latest decision holds. A reload outranks every first load, whenever that ran, so neither a late
+    file of the month nor a batch that runs again undoes a correction.
+    """
+    rank = F.struct("reload", "decided_ts")
+    latest = ledger.groupBy("source_name").agg(F.max(rank).alias("latest"))
+    standing = ledger.join(latest, "source_name").where((rank == F.col("latest")) & F.col("counts"))
+    return standing.select("file_id", "source_name", "ingest_month")

@@ -43,12 +43,12 @@ class Lake:
         return f"{self.root}/manifest"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def ledger(self) -> str:
+        return f"{self.root}/ledger"
 
     @property
-    def samples(self) -> str:
-        return f"{self.root}/samples"
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
 
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"

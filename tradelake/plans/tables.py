@@ -55,6 +55,17 @@ MANIFEST_SCHEMA = _s(
     ("batch_id", StringType()),
 )
 
+# Which delivery of a file name stands, decided when it is first loaded and again by every reload.
+LEDGER_SCHEMA = _s(
+    ("source_name", StringType()),
+    ("ingest_month", StringType()),
+    ("file_id", LongType()),
+    ("counts", BooleanType()),
+    ("reload", BooleanType()),
+    ("decided_ts", TimestampType()),
+    ("batch_id", StringType()),
+)
+
 QUALITY_SCHEMA = _s(
     ("rows", LongType()),
     ("null_valorfob", LongType()),

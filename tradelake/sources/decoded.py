@@ -119,6 +119,6 @@ def bronze_files(spark, bronze_root: str, counted: DataFrame, months: list[str])
         F.url_decode(F.regexp_extract("path", r"[^/]*$", 0)).alias("source_name"),
         "content",
     )
-    return counted.join(
-        landed, (counted["ingest_month"] == landed["_month"]) & (counted["source_name"] == landed["source_name"])
-    ).select("file_id", counted["source_name"], F.lit(None).cast("string").alias("source_path"), "content")
+    return counted.join(landed, (F.col("ingest_month") == F.col("_month")) & (counted["source_name"] == landed["source_name"])).select(
+        "file_id", counted["source_name"], F.lit(None).cast("string").alias("source_path"), "content"
+    )
