@@ -33,8 +33,8 @@ from tradelake.plans.tables import (
 )
 from tradelake.runtime import broadcast_if_small, reliable_checkpoint
 from tradelake.schema import PERIOD, SILVER_COLUMNS
-from tradelake.sources.decoded import bronze_files, deliveries_from_files
-from tradelake.sources.incoming import file_catalog, is_listed, read_incoming_folder
+from tradelake.sources.decoded import deliveries_from_files, landed_files
+from tradelake.sources.incoming import file_catalog
 from tradelake.sources.tables import Deliveries
 
 # Called after each stage with (stage name, batch id); lets callers observe or stop a load.
@@ -89,7 +89,7 @@ def rebuild_silver(
     """
     spark = counted.sparkSession
     if lines is None:
-        lines = deliveries_from_files(bronze_files(spark, lake.bronze, counted, months)).lines
+        lines = deliveries_from_files(landed_files(lake.bronze, counted.where(F.col(PERIOD).isin(months)))).lines
     month_files = broadcast_if_small(counted.where(F.col(PERIOD).isin(months)).select("file_id", PERIOD))
     rows = clean_lines(lines.join(month_files, "file_id")).select(*SILVER_COLUMNS).withColumn(
         "ingest_ts", F.lit(run_ts).cast("timestamp")
@@ -294,21 +294,3 @@ def merge_exporter_month(stored: DataFrame, silver: DataFrame, month: str) -> Da
         silver.join(stale_ids, silver["nit_exportador"].eqNullSafe(stale_ids["nit_exportador"]), "left_semi")
     )
     return merged.where(~F.col("_stale")).drop("_stale").unionByName(recomputed)
-
-
-def load_folder(spark, incoming_dir: str, lake: Lake, batch_id: str | None = None) -> LoadResult:
-    """Load a real incoming folder: list it, decode only candidate files, load.
-
-    The listing carries no bytes. Files already recorded in the manifest, and
-    later deliveries of names accepted earlier, are dropped before decoding,
-    so a rerun decodes only what is new. Lines of touched months are then
-    decoded from their landed bronze copies.
-    """
-    files = read_incoming_folder(spark, incoming_dir).where(is_listed(F.col("source_path"), incoming_dir))
-    manifest = landing.read_manifest(spark, lake)
-    accepted_names = manifest.where(F.col("reject_reason").isNull()).select("source_name").distinct()
-    candidates = files.join(manifest.select("file_id"), "file_id", "left_anti").join(
-        accepted_names, "source_name", "left_anti"
-    )
-    decoded = deliveries_from_files(candidates)
-    return load(Deliveries(files=decoded.files, headers=decoded.headers, lines=None), lake, incoming_dir, batch_id=batch_id)

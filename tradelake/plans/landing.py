@@ -35,7 +35,7 @@ LANDED_SCHEMA = StructType(
 _CHUNK = 8 << 20
 
 
-def _filesystem(root: str):
+def file_system(root: str):
     """pyarrow file system and base path of a folder or file (local, HDFS, S3, GCS)."""
     from pyarrow import fs as pafs
 
@@ -54,14 +54,15 @@ def read_source_chunks(row) -> Iterator[bytes]:
     if row.content is not None:
         yield bytes(row.content)
         return
-    fs, path = _filesystem(row.source_path)
-    with fs.open_input_stream(path) as source:
+    folder, name = row.source_path.rsplit("/", 1)  # a name may hold characters that no URI does
+    fs, path = file_system(folder)
+    with fs.open_input_stream(f"{path}/{name}") as source:
         while chunk := source.read(_CHUNK):
             yield chunk
 
 
 def _land_rows(root: str, rows: Iterable) -> Iterator[tuple]:
-    fs, base = _filesystem(root)
+    fs, base = file_system(root)
     for row in rows:
         relative_dir = f"bronze/ingest_month={row.yyyymm}"
         folder = f"{base}/{relative_dir}"
@@ -171,7 +172,8 @@ def manifest_rows(new_files: DataFrame, files: DataFrame, landed: DataFrame, bat
         "size_bytes",
         "sheets_error",
         "header_collision",
-        "sheet_names",
+        F.transform("sheet_names", lambda name: F.struct(name.alias("sheet_name"), F.lit(None).cast("long").alias("sample_rows"))).alias("sheets"),
+        F.when(F.col("sheets_error"), "unreadable").when(F.col("header_collision"), "header_collision").alias("problem"),
         F.col("arrival_ts").cast("timestamp").alias("arrival_ts"),
         F.lit(run_ts).cast("timestamp").alias("ingest_ts"),
         F.lit(batch_id).alias("batch_id"),

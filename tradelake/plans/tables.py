@@ -33,7 +33,7 @@ SILVER_SCHEMA = _s(
     ("ingest_month", StringType()),
 )
 
-SHEET_TYPE = ArrayType(_s(("sheet_name", StringType()), ("sample_rows", LongType()), ("sample_path", StringType())))
+SHEET_TYPE = ArrayType(_s(("sheet_name", StringType()), ("sample_rows", LongType())))
 
 MANIFEST_SCHEMA = _s(
     ("file_id", LongType()),
@@ -49,7 +49,8 @@ MANIFEST_SCHEMA = _s(
     ("size_bytes", LongType()),
     ("sheets_error", BooleanType()),
     ("header_collision", BooleanType()),
-    ("sheet_names", ArrayType(StringType())),
+    ("sheets", SHEET_TYPE),
+    ("problem", StringType()),  # why an accepted file has no lines in silver
     ("arrival_ts", TimestampType()),
     ("ingest_ts", TimestampType()),
     ("batch_id", StringType()),
@@ -91,7 +92,6 @@ DIM_PRODUCT_SCHEMA = _s(("subpartida", StringType()), ("hs2", StringType()))
 SILVER_RUN_SCHEMA = _s(
     ("rows_written", LongType()), ("path", StringType()), ("run_ts", TimestampType()), ("month", StringType())
 )
-GOLD_RUN_SCHEMA = _s(("rows_silver", LongType()), ("run_ts", TimestampType()))
 QUARANTINE_SCHEMA = _s(
     ("file_id", LongType()),
     ("row_hash", StringType()),

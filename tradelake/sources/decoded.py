@@ -38,12 +38,12 @@ SHEETS, UNREADABLE = -1, -2  # row numbers of the rows that describe a file
 
 
 def _decode_delimited(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Records of a UTF-8 file; blank lines are none. Other encodings and broken quoting raise."""
+    """Records of a UTF-8 file; blank lines are none. Other encodings and broken quoting raise, also an open quote."""
     csv.field_size_limit(sys.maxsize)
-    text = io.StringIO(content.decode("utf-8-sig"), newline="")
-    for number, record in enumerate(csv.reader(text, delimiter="|", quotechar='"')):
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
+    for number, record in enumerate(csv.reader(text, delimiter="|", quotechar='"', strict=True)):
         if record:
-            yield number, [value if value != "" else None for value in record]
+            yield number, record
 
 
 def _decode(rows: Iterable) -> Iterator[tuple]:
@@ -77,9 +77,11 @@ def deliveries_from_files(files: DataFrame) -> Deliveries:
     a NULL content is read from ``source_path`` by the decoding task.
     The returned files carry the sheet names read from each workbook (NULL
     for an unreadable workbook and for other files). A file that fails at any
-    point has no headers, lines or sheet names, so none of it is loaded. The decoded rows are checkpointed, so each file is decoded once. Lines are matched to column names by the
-    normalised header (first position wins when names repeat); columns a
-    file lacks are NULL.
+    point is among the ``unreadable`` ones and has no headers, lines or sheet
+    names, so none of it is loaded. The decoded rows are checkpointed, so each
+    file is decoded once. Lines are matched to column names by the normalised
+    header (first position wins when names repeat). Empty text is NULL, and so
+    are columns that a file lacks.
     """
     spark = files.sparkSession
     decoded_all = reliable_checkpoint(
@@ -100,25 +102,20 @@ def deliveries_from_files(files: DataFrame) -> Deliveries:
 
     def column(name: str) -> F.Column:
         position = F.array_position("_names", F.lit(name))
-        return F.when(position > 0, F.try_element_at("cells", position.cast("int"))).alias(name)
+        return F.when(position > 0, F.nullif(F.try_element_at("cells", position.cast("int")), F.lit(""))).alias(name)
 
     lines = data.select("file_id", *[column(c) for c in RAW_COLUMNS])
     with_sheets = files.join(sheets, "file_id", "left").withColumn("sheet_names", F.col("_sheets")).drop("_sheets")
-    return Deliveries(files=with_sheets.select(*files.columns), headers=headers, lines=lines)
-
-
-def bronze_files(spark, bronze_root: str, counted: DataFrame, months: list[str]) -> DataFrame:
-    """Landed bytes of the counted files of ``months``, in the file-table shape.
-
-    ``counted`` has file_id, ingest_month and source_name. Files are matched
-    by month folder and base name, which are unique within bronze.
-    """
-    folders = [f"{bronze_root}/ingest_month={m}" for m in months]
-    landed = spark.read.format("binaryFile").option("basePath", bronze_root).load(folders).select(
-        F.regexp_extract("path", r"ingest_month=([0-9]{6})/", 1).alias("_month"),
-        F.url_decode(F.regexp_extract("path", r"[^/]*$", 0)).alias("source_name"),
-        "content",
-    )
-    return counted.join(landed, (F.col("ingest_month") == F.col("_month")) & (counted["source_name"] == landed["source_name"])).select(
-        "file_id", counted["source_name"], F.lit(None).cast("string").alias("source_path"), "content"
+    return Deliveries(files=with_sheets.select(*files.columns), headers=headers, lines=lines, unreadable=unreadable)
+
+
+def landed_files(bronze_root: str, files: DataFrame) -> DataFrame:
+    """The landed copies of files (file_id, source_name, ingest_month) in the file-table shape, to be read from their paths."""
+    path = F.concat(F.lit(f"{bronze_root}/ingest_month="), "ingest_month", F.lit("/"), "source_name")
+    return files.select(
+        "file_id",
+        "source_name",
+        path.alias("source_path"),
+        F.lit(None).cast("binary").alias("content"),
+        F.lit(None).cast("array<string>").alias("sheet_names"),
     )

@@ -177,32 +177,18 @@ def checksum_duplicate_files(files: DataFrame, incoming_dir: str) -> DataFrame:
 ANY_AGE = "100000d"
 
 
-def _folder_records(files: DataFrame, with_content: bool) -> DataFrame:
+def _folder_records(files: DataFrame) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         name_from_path(F.col("path")).alias("source_name"),
         F.col("path").alias("source_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrival_ts"),
-        (F.col("content") if with_content else F.lit(None).cast("binary")).alias("content"),
+        "content",
         F.lit(None).cast("array<string>").alias("sheet_names"),
     )
 
 
-def read_incoming_folder(spark: SparkSession, incoming_dir: str, with_content: bool = False) -> DataFrame:
-    """File records of a real incoming folder, in the shape of the file table.
-
-    Uses Spark's ``binaryFile`` source over the folder and its sub-folders
-    (the listing rule then keeps only top-level data files). Bytes are read
-    only when ``with_content`` is set; otherwise column pruning keeps the
-    listing to file metadata. A plain folder has no separate arrival time,
-    so the modification time stands in for it; the id is a hash of path and
-    modification time. Note that this source skips zero-byte files.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(incoming_dir)
-    return _folder_records(files, with_content)
-
-
 def incoming_folder_stream(spark: SparkSession, incoming_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of file records for files appearing in the incoming folder.
 
@@ -218,4 +204,4 @@ def incoming_folder_stream(spark: SparkSession, incoming_dir: str, files_per_bat
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _folder_records(reader.load(incoming_dir), with_content=True)
+    return _folder_records(reader.load(incoming_dir))

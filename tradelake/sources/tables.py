@@ -26,11 +26,12 @@ FILE_COLUMNS = ("file_id", "source_name", "source_path", "modified_ts", "arrival
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The delivered files with their header cells and decoded lines."""
+    """The delivered files with their header cells and decoded lines, and the ids of files that could not be decoded."""
 
     files: DataFrame
     headers: DataFrame
-    lines: DataFrame
+    lines: DataFrame | None
+    unreadable: DataFrame | None = None
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
