@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradelake.llm.batches import forget_rarest, small_batches, texts_of
+from tradelake.llm.batches import forget_rarest, process_memory, small_batches, texts_of
 from tradelake.llm.byte_bpe import read_tokenizer
 from tradelake.runtime import checkpoint_dir, reliable_checkpoint
 
@@ -170,9 +170,6 @@ class TokenAligner:
         return [*(pa.array(counts) for counts in np.diff(sizes, axis=0).T), pa.array(np.diff(ends).astype(np.int64)), texts_, links]
 
 
-_aligners: dict[int, TokenAligner] = {}
-
-
 def piece_count(model_path: str) -> int:
     """Number of pieces of a SentencePiece model."""
     return sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size()
@@ -193,7 +190,7 @@ def align_tokens(
         files = context.broadcast((read_tokenizer(tokenizer_path), file.read()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligners.get(hash(files.value)) or _aligners.setdefault(hash(files.value), TokenAligner(*files.value))
+        aligner = process_memory(("aligner", hash(files.value)), lambda: TokenAligner(*files.value))
         for batch in small_batches(batches):
             columns = [batch.column(0), *aligner.align(texts_of(batch.column(1)))]
             yield pa.RecordBatch.from_arrays(columns, [id_col, *(c.split()[0] for c in ALIGNED.split(", "))])

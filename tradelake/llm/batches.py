@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -25,3 +25,17 @@ def forget_rarest(known: dict, memory: int) -> None:
 def texts_of(column: pa.Array) -> list[str]:
     """The texts of a column, NULL as the empty text."""
     return [text or "" for text in column.to_pylist()]
+
+
+_memory: dict[Hashable, object] = {}
+
+
+def process_memory(key: Hashable, make: Callable[[], object]) -> object:
+    """What ``make`` gives, kept by the process from task to task until another operator asks for its own memory.
+
+    Processes outlive the queries they work for, and a process that held the words of all operators would run out of memory.
+    """
+    if key not in _memory:
+        _memory.clear()
+        _memory[key] = make()
+    return _memory[key]

@@ -7,7 +7,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tradelake.llm.batches import forget_rarest
+from tradelake.llm.batches import forget_rarest, process_memory
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -101,15 +101,9 @@ class TextEncoder:
             self._known.update(zip(part, (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])), strict=True))
 
 
-_encoders: dict[int, TextEncoder] = {}
-
-
 def shared_encoder(tokenizer_json: str) -> TextEncoder:
     """The process's encoder for this tokenizer, which keeps its known words from task to task."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders[key] = TextEncoder(tokenizer_json)
-    return _encoders[key]
+    return process_memory(("byte-level BPE", hash(tokenizer_json)), lambda: TextEncoder(tokenizer_json))
 
 
 def read_tokenizer(path: str) -> str:

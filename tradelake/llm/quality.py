@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.batches import small_batches, texts_of
+from tradelake.llm.batches import process_memory, small_batches, texts_of
 from tradelake.llm.quality_model import (
     Network,
     WordBuckets,
@@ -24,12 +24,10 @@ from tradelake.llm.quality_model import (
 PARTS = 64
 SUMS = "part long, sums binary"
 
-_buckets: dict[int, WordBuckets] = {}
-
 
 def _shared_buckets(number: int) -> WordBuckets:
     """The process's word buckets, which keep their known words from task to task."""
-    return _buckets.setdefault(number, WordBuckets(number))
+    return process_memory(("word buckets", number), lambda: WordBuckets(number))
 
 
 @dataclass

@@ -17,7 +17,7 @@ NONZERO = 4
 class WordBuckets:
     """Bucket numbers of a text's words and marks, by a hash of each; words seen are remembered."""
 
-    def __init__(self, buckets: int, memory: int = 1_000_000):
+    def __init__(self, buckets: int, memory: int = 400_000):
         self.buckets, self._memory, self._known = buckets, memory, {}
 
     def of(self, text: str) -> np.ndarray:
