@@ -8,7 +8,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tests.llm.test_text_operators import BPE, PIECES, sentence
-from tradelake.llm.alignment import align_tokens, piece_count, score_links, shared_groups
+from tradelake.llm.alignment import align_tokens, link_format, score_links, shared_groups
 
 TEXTS = [
     *(sentence(seed, 40) for seed in range(12)),
@@ -84,7 +84,7 @@ def test_alignment_and_scores(spark, expected, block_pairs):
         n_best = sum(counts[link] == best[link[1]] for link in links)
         want.append((i, n_a, n_b, len(sides), groups, len(links), n_best, sum(counts[link] for link in links)))
     table = spark.createDataFrame([(i, text, "x") for i, text in enumerate(TEXTS)], "id long, text string, links string").repartition(4)
-    scored = score_links(align_tokens(table, BPE, PIECES, id_col="id"), piece_count(PIECES), block_pairs).drop("links")
+    scored = score_links(align_tokens(table, BPE, PIECES, id_col="id"), link_format(BPE, PIECES), block_pairs).drop("links")
     assert scored.columns == ["id", "n_a", "n_b", "n_groups", "groups", "n_links", "n_best", "count_sum"]
     assert sorted(map(tuple, scored.collect())) == want
     assert sum(row[1] == 0 for row in want) == 3
@@ -92,7 +92,7 @@ def test_alignment_and_scores(spark, expected, block_pairs):
 
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id string, text string")
-    assert score_links(align_tokens(none, BPE, PIECES), piece_count(PIECES)).count() == 0
+    assert score_links(align_tokens(none, BPE, PIECES), link_format(BPE, PIECES)).count() == 0
 
 
 def test_groups_are_cut_at_every_shared_end():

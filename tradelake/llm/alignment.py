@@ -8,6 +8,7 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,13 @@ ALIGNED = "n_a long, n_b long, n_groups long, groups string, links binary"
 SCORES = "struct<n_links:bigint,n_best:bigint,count_sum:bigint>"
 
 
+class LinkFormat(NamedTuple):
+    """How links are stored: as numbers ``a * pieces + b`` of this type."""
+
+    pieces: int
+    dtype: str
+
+
 def byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others in order
     from U+0100 on."""
@@ -94,7 +102,7 @@ class TokenAligner:
         self._bytes_b = [
             bytes([int(piece[3:5], 16)]) if p.is_byte(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)
         ]
-        self.pieces = len(pieces)
+        self.format = _link_format(len(self._bytes_a), len(pieces))
         self._by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self._memory = memory
         self._forget()
@@ -107,7 +115,7 @@ class TokenAligner:
     def _number(self, a: list[int], b: list[int], pairs: list[tuple[int, int]]) -> int:
         """The number of a group that is met for the first time."""
         self._texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}".encode())
-        self._links.append(array("q", [a[i] * self.pieces + b[j] for i, j in pairs]).tobytes())
+        self._links.append(np.array([a[i] * self.format.pieces + b[j] for i, j in pairs], self.format.dtype).tobytes())
         self._sizes.append((len(a), len(b)))
         return len(self._texts) - 1
 
@@ -170,9 +178,14 @@ class TokenAligner:
         return [*(pa.array(counts) for counts in np.diff(sizes, axis=0).T), pa.array(np.diff(ends).astype(np.int64)), texts_, links]
 
 
-def piece_count(model_path: str) -> int:
-    """Number of pieces of a SentencePiece model."""
-    return sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size()
+def _link_format(ids: int, pieces: int) -> LinkFormat:
+    return LinkFormat(pieces, "<u4" if ids * pieces <= 1 << 32 else "<i8")
+
+
+def link_format(tokenizer_path: str, model_path: str) -> LinkFormat:
+    """The format of the links between the ids of these two tokenizers."""
+    ids = max(Tokenizer.from_file(tokenizer_path).get_vocab().values()) + 1
+    return _link_format(ids, sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size())
 
 
 def align_tokens(
@@ -181,8 +194,8 @@ def align_tokens(
     """Align the tokens that a byte-level BPE tokenizer (a) and a SentencePiece model (b) make of each whole text.
 
     Both see the text with a space before it. ``groups`` holds the smallest groups of tokens that cover the same bytes, as
-    ``a1,a2|b1;a3|b2,b3``. ``links`` holds all pairs of tokens whose bytes overlap, as little-endian 64-bit numbers
-    ``a * pieces + b`` with the number of pieces of the model. NULL and empty texts, and those whose bytes one side does
+    ``a1,a2|b1;a3|b2,b3``. ``links`` holds all pairs of tokens whose bytes overlap, as numbers in the
+    tokenizers' ``link_format``. NULL and empty texts, and those whose bytes one side does
     not spell, have no tokens: zeros and empty values. Repeated rows are aligned each by itself; other columns are not read.
     """
     context = documents.sparkSession.sparkContext
@@ -199,17 +212,18 @@ def align_tokens(
     return ids.mapInArrow(align, f"`{id_col}` {ids.schema[id_col].dataType.simpleString()}, {ALIGNED}")
 
 
-def pair_counts(aligned: DataFrame, pieces: int, held: int = 4_000_000) -> DataFrame:
+def pair_counts(aligned: DataFrame, links: LinkFormat, held: int = 4_000_000) -> DataFrame:
     """How many links of all texts hold each ``pair`` of ids, and whether no pair with the same id of b has more.
 
     Each task counts its own links, and gives out its counts whenever it holds about ``held`` pairs.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        process_memory("pair counts", object)  # frees what the process knows of words
         pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in small_batches(batches):
-            new, times = np.unique(_numbers(batch.column(0)), return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
+            new, times = np.unique(_numbers(batch.column(0), links), return_counts=True)
+            pairs, place = np.unique(np.concatenate([pairs, new.astype(np.int64)]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, times]), len(pairs)).astype(np.int64)
             if len(pairs) > held:
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
@@ -217,15 +231,15 @@ def pair_counts(aligned: DataFrame, pieces: int, held: int = 4_000_000) -> DataF
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
     counted = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    most = F.max("n").over(Window.partitionBy(F.col("pair") % pieces))
+    most = F.max("n").over(Window.partitionBy(F.col("pair") % links.pieces))
     return counted.select("pair", "n", (F.col("n") == most).alias("best"))
 
 
-def _numbers(links: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(links.to_pylist()), "<i8")
+def _numbers(column: pa.Array, links: LinkFormat) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), links.dtype)
 
 
-def score_links(aligned: DataFrame, pieces: int, block_pairs: int = 4_000_000) -> DataFrame:
+def score_links(aligned: DataFrame, links: LinkFormat, block_pairs: int = 4_000_000) -> DataFrame:
     """Add to the result of ``align_tokens`` how common each text's links are in all texts.
 
     ``n_links`` is the number of links, ``n_best`` how many of them hold the pair that is the most frequent one of its id
@@ -238,13 +252,13 @@ def score_links(aligned: DataFrame, pieces: int, block_pairs: int = 4_000_000) -
     aligned.write.option("compression", "zstd").parquet(path)
     columns = [F.col(c) for c in aligned.columns]
     scored = spark.read.parquet(path)
-    counts = reliable_checkpoint(pair_counts(scored, pieces))
+    counts = reliable_checkpoint(pair_counts(scored, links))
     blocks = counts.count() // block_pairs + 1
     scored = scored.withColumn("scores", F.lit(None).cast(SCORES))
     for number in range(blocks):
         block = counts.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == number).toArrow().sort_by("pair")
         shared = spark.sparkContext.broadcast([block[c].to_numpy() for c in ("pair", "n", "best")])
-        score = _score_udf(shared)("links")
+        score = _score_udf(shared, links)("links")
         before = [F.coalesce(F.col(f"scores.{c}"), F.lit(0)) for c in ("n_links", "n_best", "count_sum")]
         if number:
             scored = reliable_checkpoint(scored)
@@ -254,19 +268,23 @@ def score_links(aligned: DataFrame, pieces: int, block_pairs: int = 4_000_000) -
     return scored.select(*columns, "scores.*")
 
 
-def _score_udf(shared):
+def _score_udf(shared, links: LinkFormat):
     """Sums over the links of each text whose pair is in the shared block of counts."""
 
-    @F.arrow_udf(SCORES)
-    def score(links: pa.Array) -> pa.Array:
+    def sums(column: pa.Array) -> np.ndarray:
         pairs, counts, best = shared.value
-        numbers = _numbers(links)
-        place = np.minimum(np.searchsorted(pairs, numbers), max(0, len(pairs) - 1))
-        known = pairs[place] == numbers if len(pairs) else np.zeros(len(numbers), bool)
-        place = np.where(known, place, 0)
-        ends = np.cumsum([0, *pc.binary_length(links).to_pylist()]) // 8
-        values = [known, known & best[place], known * counts[place]] if len(pairs) else [known] * 3
-        sums = [np.diff(np.concatenate([[0], np.cumsum(v, dtype=np.int64)])[ends]) for v in values]
-        return pa.StructArray.from_arrays(list(map(pa.array, sums)), ["n_links", "n_best", "count_sum"])
+        numbers = _numbers(column, links)
+        ends = np.cumsum([0, *pc.binary_length(column).to_pylist()]) // np.dtype(links.dtype).itemsize
+        if not len(pairs):
+            return np.zeros((3, len(column)), np.int64)
+        place = np.minimum(np.searchsorted(pairs.astype(links.dtype), numbers), len(pairs) - 1)
+        known = pairs[place] == numbers
+        values = known, known & best[place], known * counts[place]
+        return np.array([np.diff(np.concatenate([[0], np.cumsum(v, dtype=np.int64)])[ends]) for v in values])
+
+    @F.arrow_udf(SCORES)
+    def score(column: pa.Array) -> pa.Array:
+        parts = [sums(column.slice(i, 1000)) for i in range(0, len(column), 1000)] or [np.zeros((3, 0), np.int64)]
+        return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(parts, axis=1))), ["n_links", "n_best", "count_sum"])
 
     return score.asNondeterministic()

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm.alignment import align_tokens, piece_count, score_links
+from tradelake.llm.alignment import align_tokens, link_format, score_links
 from tradelake.llm.chat import render_conversations
 from tradelake.llm.hamming_search import nearest_codes, sign_code
 from tradelake.llm.line_dedup import drop_repeated_lines
@@ -113,10 +113,10 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers line up in every document, and how common their links are in all documents."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    aligned = align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), model)
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(table(spark, folder, "documents"), *files)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    scored = score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), piece_count(model))
+    scored = score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), link_format(*files))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
