@@ -89,7 +89,7 @@ class TokenAligner:
     that the tokens of one side do not spell.
     """
 
-    def __init__(self, tokenizer_json: str, model: bytes, memory: int = 350_000):
+    def __init__(self, tokenizer_json: str, model: bytes, memory: int = 280_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -204,7 +204,7 @@ def align_tokens(
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = process_memory(("aligner", hash(files.value)), lambda: TokenAligner(*files.value))
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 300):
             columns = [batch.column(0), *aligner.align(texts_of(batch.column(1)))]
             yield pa.RecordBatch.from_arrays(columns, [id_col, *(c.split()[0] for c in ALIGNED.split(", "))])
 
