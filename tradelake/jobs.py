@@ -250,6 +250,14 @@ def implied_rate_outliers(spark: SparkSession, folder: str, factor: float = 2.0)
     return diagnostics.implied_rate_outliers(_silver(spark, folder), factor)
 
 
+def estimated_dollar_values(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.estimated_dollar_values(_silver(spark, folder))
+
+
+def trade_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.trade_subtotals(_silver(spark, folder))
+
+
 def destination_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.destination_change_drivers(destination_line_average(spark, folder))
 

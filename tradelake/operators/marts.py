@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.money import money_total
+from tradelake.functions.money import as_amount, money_sum, money_total
 from tradelake.schema import PERIOD
 
 USD = "valor_fob_usd_num"
@@ -105,3 +105,23 @@ def transport_mode_month_share(silver: DataFrame) -> DataFrame:
         F.col("_t").cast("double").alias("total_fob"),
         F.when(F.col("_m") != 0, F.col("_t").cast("double") / F.col("_m").cast("double")).alias("share"),
     )
+
+
+def trade_subtotals(silver: DataFrame) -> DataFrame:
+    """Lines, exporters and FOB value for every combination of month, tariff chapter and destination, with all subtotals.
+
+    ``level`` names the dimensions that a row is grouped by, or is 'total'; the others are NULL, and so may be a value of
+    one of them. Lines are first added up per exporter, so the eight levels are built from that smaller table.
+    """
+    dimensions = {PERIOD: "month", "hs2": "hs2", "pais_destino_final": "destination"}
+    exporter = F.nullif("nit_exportador", F.lit(""))
+    groups = silver.groupBy(PERIOD, tariff_chapter(F.col("subpartida")).alias("hs2"), "pais_destino_final", exporter.alias("exporter")).agg(
+        F.count(F.lit(1)).alias("lines"), money_sum(F.col("valor_fob_usd_num")).alias("total")
+    )
+    names = [F.when(F.grouping(c) == 0, F.lit(name)) for c, name in dimensions.items()]
+    return groups.cube(*dimensions).agg(
+        F.coalesce(F.nullif(F.concat_ws("+", *names), F.lit("")), F.lit("total")).alias("level"),
+        F.sum("lines").alias("lines"),
+        F.count_distinct("exporter").alias("exporters"),
+        as_amount(F.sum("total")).alias("total_fob"),
+    ).where("lines > 0").select("level", *dimensions, "lines", "exporters", "total_fob")

@@ -397,6 +397,29 @@ SELECT judged.*, month_rate FROM judged JOIN rates USING (ingest_month)
 WHERE implied_rate > 2 * month_rate OR implied_rate < month_rate / 2
 """)
 
+ESTIMATED_DOLLAR_VALUES_SQL = with_silver("""
+, judged AS (
+  SELECT ingest_month, fecha_declaracion_exportacion_parsed AS day, valor_fob_pesos_num / valor_fob_usd_num AS implied_rate
+  FROM silver
+  WHERE isfinite(valor_fob_usd_num) AND isfinite(valor_fob_pesos_num) AND valor_fob_usd_num > 0 AND valor_fob_pesos_num > 0
+), months AS (SELECT ingest_month, median(implied_rate) AS month_rate FROM judged GROUP BY 1),
+days AS (
+  SELECT day, median(implied_rate) AS rate FROM judged JOIN months USING (ingest_month)
+  WHERE day IS NOT NULL AND implied_rate BETWEEN month_rate / 2 AND 2 * month_rate GROUP BY 1
+), lines AS (
+  SELECT * FROM silver WHERE NOT coalesce(isfinite(valor_fob_usd_num), false) AND isfinite(valor_fob_pesos_num) AND valor_fob_pesos_num > 0
+)
+SELECT file_id, ingest_month, row_hash, valor_fob_pesos_num, days.day AS rate_date, rate, valor_fob_pesos_num / rate AS estimated_usd
+FROM lines ASOF LEFT JOIN days ON lines.fecha_declaracion_exportacion_parsed >= days.day
+""")
+
+TRADE_SUBTOTALS_SQL = with_silver(f"""
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(ingest_month) = 0 THEN 'month' END, CASE WHEN grouping(hs2) = 0 THEN 'hs2' END,
+    CASE WHEN grouping(pais_destino_final) = 0 THEN 'destination' END), ''), 'total') AS level,
+  ingest_month, hs2, pais_destino_final, count(*) AS lines, count(DISTINCT nullif(nit_exportador, '')) AS exporters, {_USD} AS total_fob
+FROM (SELECT *, substr(subpartida, 1, 2) AS hs2 FROM silver) GROUP BY CUBE (ingest_month, hs2, pais_destino_final) HAVING count(*) > 0
+""")
+
 DESTINATION_CHANGE_DRIVERS_SQL = f"""
 WITH a AS (
   SELECT ingest_month AS m, pais_destino_final AS d, valued_lines AS n, coalesce(total_fob, 0) AS v
