@@ -6,7 +6,7 @@ import re
 import uuid
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ ODD_SPACE = re.compile(r"\s | \s")
 CUT = re.compile(r"(?<=\S) (?=\S)")  # a single space, at which both tokenizers start a new token
 
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links binary"
-SCORES = "struct<n_links:bigint,n_best:bigint,count_sum:bigint>"
+SCORES = ("n_links", "n_best", "count_sum")
 
 
 class LinkFormat(NamedTuple):
@@ -240,7 +240,7 @@ def _numbers(column: pa.Array, links: LinkFormat) -> np.ndarray:
 
 
 def score_links(aligned: DataFrame, links: LinkFormat, block_pairs: int = 4_000_000) -> DataFrame:
-    """Add to the result of ``align_tokens`` how common each text's links are in all texts.
+    """Replace the ``links`` of the result of ``align_tokens`` by how common they are in all texts.
 
     ``n_links`` is the number of links, ``n_best`` how many of them hold the pair that is the most frequent one of its id
     of b, and ``count_sum`` the sum of their pairs' frequencies. The table is written to the shared folder, so texts are
@@ -250,26 +250,21 @@ def score_links(aligned: DataFrame, links: LinkFormat, block_pairs: int = 4_000_
     spark = aligned.sparkSession
     path = f"{checkpoint_dir(spark)}/aligned-{uuid.uuid4().hex}"
     aligned.write.option("compression", "zstd").parquet(path)
-    columns = [F.col(c) for c in aligned.columns]
     scored = spark.read.parquet(path)
     counts = reliable_checkpoint(pair_counts(scored, links))
     blocks = counts.count() // block_pairs + 1
-    scored = scored.withColumn("scores", F.lit(None).cast(SCORES))
+    scored = scored.withColumns({c: F.lit(0).cast("long") for c in SCORES})
     for number in range(blocks):
         block = counts.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == number).toArrow().sort_by("pair")
         shared = spark.sparkContext.broadcast([block[c].to_numpy() for c in ("pair", "n", "best")])
-        score = _score_udf(shared, links)("links")
-        before = [F.coalesce(F.col(f"scores.{c}"), F.lit(0)) for c in ("n_links", "n_best", "count_sum")]
-        if number:
-            scored = reliable_checkpoint(scored)
-        scored = scored.select(*columns, "scores", score.alias("new")).select(
-            *columns, F.struct(*((old + F.col(f"new.{c}")).alias(c) for old, c in zip(before, ("n_links", "n_best", "count_sum")))).alias("scores")
-        )
-    return scored.select(*columns, "scores.*")
+        rows = reliable_checkpoint(scored) if number else scored
+        kept = rows.drop("links") if number == blocks - 1 else rows
+        scored = rows.mapInArrow(_add_scores(shared, links, kept.columns), kept.schema)
+    return scored
 
 
-def _score_udf(shared, links: LinkFormat):
-    """Sums over the links of each text whose pair is in the shared block of counts."""
+def _add_scores(shared, links: LinkFormat, names: list[str]) -> Callable:
+    """Adds to the scores of each text what its links with a pair in the shared block of counts give."""
 
     def sums(column: pa.Array) -> np.ndarray:
         pairs, counts, best = shared.value
@@ -282,9 +277,10 @@ def _score_udf(shared, links: LinkFormat):
         values = known, known & best[place], known * counts[place]
         return np.array([np.diff(np.concatenate([[0], np.cumsum(v, dtype=np.int64)])[ends]) for v in values])
 
-    @F.arrow_udf(SCORES)
-    def score(column: pa.Array) -> pa.Array:
-        parts = [sums(column.slice(i, 1000)) for i in range(0, len(column), 1000)] or [np.zeros((3, 0), np.int64)]
-        return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(parts, axis=1))), ["n_links", "n_best", "count_sum"])
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            new = dict(zip(SCORES, sums(batch.column("links"))))
+            columns = [pc.add(batch.column(c), pa.array(new[c])) if c in new else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return score.asNondeterministic()
+    return add
