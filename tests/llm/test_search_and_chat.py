@@ -5,6 +5,7 @@ import pytest
 
 from tradelake.llm.chat import render_conversations
 from tradelake.llm.hamming_search import nearest_codes, sign_code
+from tradelake.llm.vector_graph import VectorGraph
 from tradelake.llm.vector_search import nearest_vectors
 
 
@@ -47,6 +48,20 @@ def test_nearest_vectors(vectors):
     assert hits / total > 0.95
 
 
+@pytest.mark.parametrize("place, size", [(10_000.0, 1.0), (0.0, 1e30), (0.0, 1e-30), (-3e6, 1.0)])
+def test_graph_finds_neighbours_of_vectors_at_any_place_and_size(place, size):
+    random = np.random.default_rng(4)
+    points = place + size * random.normal(size=(2000, 16))
+    points[7] = 1e9 * size  # one far from all others
+    asked = np.concatenate([points[::100], points[:1] * 1e12])
+    found = VectorGraph(points).search(asked, 96)
+    hits = 0
+    for point, ids in zip(asked, found):
+        near = np.argsort(((points - point) ** 2).sum(axis=1), kind="stable")[:10]
+        hits += len(set(near.tolist()) & set(ids.tolist()))
+    assert hits >= 0.95 * 10 * len(asked)
+
+
 def test_searches_of_few_or_no_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0])], "vec_id long, embedding array<double>")
     for table, count in ((few, 2), (few.where("false"), 0)):

@@ -120,6 +120,7 @@ def test_token_files_in_document_order(spark, documents, ids):
     folder = tempfile.mkdtemp(prefix="token-files-") + "/files"
     write_token_files(documents, folder, BPE)
     got = sorted(read_token_files(spark, folder).collect(), key=lambda r: r.start)
+    assert sorted(read_token_files(spark, folder, piece_ids=100).collect(), key=lambda r: r.start) == got
     ordered = sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     assert [(r.doc_id, numbers(r.ids)) for r in got] == [(doc_id, ids(text)) for doc_id, text in ordered]
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()

@@ -76,9 +76,10 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, piece_ids: int = 1 << 24) -> DataFrame:
     """Every document of a folder of token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``ids`` (little-endian unsigned 32-bit ids, as binary). One task reads one file at a time, in small pieces."""
+    and ``ids`` (little-endian unsigned 32-bit ids, as binary). One task reads one file at a time, in pieces of at
+    most 1000 documents and ``piece_ids`` ids; a longer document is a piece of its own."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
@@ -89,13 +90,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     whole[ending] = np.frombuffer(source.read_buffer(), dtype).astype(np.int64)
             offsets, docs, width = whole["offsets"], whole["docs"], file["width"]
             with store.open_input_file(f"{path}/{file['name']}.tokens") as source:
-                for i in range(0, len(docs), 1000):
-                    at = offsets[i : i + 1001]
+                end = 0
+                while end < len(docs):
+                    i, limit = end, offsets[end] + piece_ids
+                    end = min(i + 1000, max(i + 1, int(np.searchsorted(offsets, limit, "right")) - 1))
+                    at = offsets[i : end + 1]
                     source.seek(int(at[0]) * width)
                     tokens = np.frombuffer(source.read_buffer(int(at[-1] - at[0]) * width), f"<u{width}").astype("<u4")
                     cuts = pa.array((at - at[0]) * 4, pa.int64()).buffers()[1]
                     ids = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, cuts, pa.py_buffer(tokens)]).cast(pa.binary())
-                    doc_id = pa.array(docs[i : i + 1000], mask=docs[i : i + 1000] == NULL_ID)
+                    doc_id = pa.array(docs[i:end], mask=docs[i:end] == NULL_ID)
                     yield pa.RecordBatch.from_arrays(
                         [doc_id, pa.array(at[:-1] + file["base"]), pa.array(np.diff(at)), ids], ["doc_id", "start", "n_tokens", "ids"]
                     )

@@ -8,9 +8,8 @@ NONE = -1
 
 
 def _distances(vectors: np.ndarray, squares: np.ndarray, points: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Squared distances of each point to its own row of ids; infinite where there is no id."""
-    dots = np.matmul(vectors[ids], points[:, :, None])[:, :, 0]
-    found = squares[ids] - 2 * dots + (points * points).sum(axis=1)[:, None]
+    """Squared distances of each point to its own row of ids, less the point's own square; infinite where there is no id."""
+    found = squares[ids] - 2 * np.matmul(vectors[ids], points[:, :, None])[:, :, 0]
     found[ids == NONE] = np.inf
     return found
 
@@ -23,10 +22,16 @@ class VectorGraph:
     closer to it than to the point by the factor ``slack``, and goes on, so the
     ``degree`` edges that stay point in different directions. Each
     edge is also offered in reverse and pruned in the same way.
+
+    Distances are compared in single precision, so vectors are first moved to
+    their median and divided by the greatest component left: vectors far from
+    the origin, very large or very small ones are told apart as well as others.
     """
 
     def __init__(self, vectors: np.ndarray, edges: np.ndarray | None = None, degree: int = 24, beam: int = 48, slack: float = 1.2):
-        self.vectors = np.ascontiguousarray(vectors, np.float32)
+        self.centre = np.median(vectors, axis=0)
+        self.scale = np.abs(vectors - self.centre).max() or 1.0
+        self.vectors = np.ascontiguousarray((vectors - self.centre) / self.scale, np.float32)
         self.squares = (self.vectors * self.vectors).sum(axis=1)
         self.degree, self.beam, self.slack = degree, beam, slack
         self.edges = np.full((len(vectors), degree), NONE, np.int32) if edges is None else edges
@@ -40,7 +45,7 @@ class VectorGraph:
     def _insert(self, new: np.ndarray, done: int) -> None:
         points = self.vectors[new]
         among = np.broadcast_to(new, (len(new), len(new)))
-        proposed = np.concatenate([among, self.search(points, self.beam, done)], axis=1) if done else among.copy()
+        proposed = np.concatenate([among, self._walk(points, self.beam, done)], axis=1) if done else among.copy()
         proposed = np.where(proposed == new[:, None], NONE, proposed)
         self.edges[new] = self._prune(points, proposed)
         sources, targets = np.repeat(new, self.degree), self.edges[new].ravel()
@@ -60,7 +65,7 @@ class VectorGraph:
         """Up to ``degree`` diverse neighbours for each point, from its row of proposed ids."""
         ids = np.sort(ids, axis=1)
         ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = NONE
-        distance = _distances(self.vectors, self.squares, points, ids)
+        distance = _distances(self.vectors, self.squares, points, ids) + (points * points).sum(axis=1)[:, None]
         nearest = np.argsort(distance, axis=1)[:, : 2 * self.beam]
         ids, distance = np.take_along_axis(ids, nearest, 1), np.take_along_axis(distance, nearest, 1)
         near = self.vectors[ids]
@@ -77,10 +82,15 @@ class VectorGraph:
             left[rows, best] = np.inf
         return kept
 
-    def search(self, points: np.ndarray, beam: int, size: int | None = None) -> np.ndarray:
+    def search(self, points: np.ndarray, beam: int) -> np.ndarray:
         """For each point, the ids of the ``beam`` nearest graph points that a greedy walk meets, nearest first."""
-        size, step = len(self.vectors) if size is None else size, 4
-        points = np.ascontiguousarray(points, np.float32)
+        points = (points - self.centre) / self.scale
+        # From very far away only the direction decides, so such points are drawn nearer before they overflow.
+        far = np.maximum(np.abs(points).max(axis=1, keepdims=True) / 1e6, 1.0)
+        return self._walk(np.ascontiguousarray(points / far, np.float32), beam, len(self.vectors))
+
+    def _walk(self, points: np.ndarray, beam: int, size: int) -> np.ndarray:
+        step = 4
         starts = np.unique(np.linspace(0, size - 1, min(size, beam)).astype(np.int64))
         ids = np.full((len(points), beam), NONE, np.int64)
         ids[:, : len(starts)] = starts
