@@ -78,6 +78,13 @@ def test_exporter_id_label_and_key(spark):
     ]
 
 
+def test_long_exporter_ids_keep_all_digits(spark):
+    ids = ["1.2345678901234567E16", "1e40", "1.5e0", "-2E3", "0e99999999999", "1e400"]
+    integers = ["12345678901234567", "1" + "0" * 40]
+    assert _one(spark, ids, exporter_id_key) == [*integers, "1.5e0", "-2000", "0", "1e400"]
+    assert _one(spark, ids, exporter_id_label) == [*integers, "1.5", "-2000", "0", "1e400"]
+
+
 def test_exporter_name_key(spark):
     decomposed = "Plásticos  s.a.s. "
     got = _one(spark, [decomposed, "PLÁSTICOS SAS", None, " . "], exporter_name_key)

@@ -32,9 +32,20 @@ def normalise_header(header: Column) -> Column:
     return F.lower(strip_edges(header))
 
 
-def _plain_integer(value: Column) -> Column:
-    """Decimal text without point or exponent of an integral double."""
-    return value.try_cast("decimal(38,0)").cast("string")
+def _integer_text(text: Column) -> Column:
+    """The integer that number text stands for, with all digits as written; NULL for other numbers.
+
+    The decimal point is moved within the text, so ids of any length keep every
+    digit. Numbers beyond a double's range are NULL.
+    """
+    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(text, r"[.]([0-9]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE](.*)$", 1).try_cast("long"), F.lit(0))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"0+$", "")
+    point = F.length(whole) + F.greatest(F.least(exponent, F.lit(1_000_000)), F.lit(-1_000_000))
+    fits = point.between(F.length(digits), F.length(text) + 309)
+    padded = F.regexp_replace(F.rpad(digits, F.when(fits, point).otherwise(0).cast("int"), F.lit("0")), r"^0+", "")
+    return F.when(digits == "", F.lit("0")).when(fits, F.concat(F.when(text.startswith("-"), "-").otherwise(""), padded))
 
 
 def _shortest_decimal(value: Column) -> Column:
@@ -54,13 +65,10 @@ def exporter_id_label(raw_id: Column) -> Column:
     stripped = strip_edges(raw_id)
     value = F.when(stripped.rlike(_NUMBER_TEXT), stripped.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    whole = stripped.try_cast("decimal(38,0)")
-    integral = finite & F.when(stripped.rlike(_EXPONENT_TEXT), whole.cast("double") == value).otherwise(
-        ~stripped.rlike(r"[.][0-9]*[1-9]")
-    )
+    integer = F.when(finite, _integer_text(stripped))
     return (
         F.when(raw_id.isNull(), F.lit(ID_LABEL_MISSING))
-        .when(integral, F.coalesce(whole.cast("string"), raw_id))
+        .when(integer.isNotNull(), integer)
         .when(finite, _shortest_decimal(value))
         .otherwise(raw_id)
     )
@@ -70,12 +78,8 @@ def exporter_id_key(raw_id: Column) -> Column:
     """Matching key of an exporter id: trimmed, trailing '.0' removed, an
     integral exponent written as an integer; NULL when missing or blank."""
     trimmed = F.trim(raw_id)
-    as_double = F.when(trimmed.rlike(_EXPONENT_TEXT), trimmed.try_cast("double"))
-    integral_exponent = as_double.isNotNull() & (as_double == F.floor(as_double))
-    keyed = (
-        F.when(integral_exponent, F.coalesce(_plain_integer(as_double), trimmed))
-        .otherwise(F.regexp_replace(trimmed, r"[.]0$", ""))
-    )
+    integral_exponent = F.when(trimmed.rlike(_EXPONENT_TEXT), _integer_text(trimmed))
+    keyed = F.coalesce(integral_exponent, F.regexp_replace(trimmed, r"[.]0$", ""))
     return F.when(F.coalesce(trimmed, F.lit("")) != F.lit(""), keyed)
 
 

@@ -242,6 +242,10 @@ def delivery_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.delivery_lag_by_month(_catalog(_deliveries(spark, folder)))
 
 
+def monthly_total_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.monthly_total_revisions(_silver(spark, folder), _catalog(_deliveries(spark, folder)))
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.quarantine_summary(invalid_lines(spark, folder))
 

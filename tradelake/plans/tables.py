@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -102,6 +103,10 @@ QUARANTINE_SCHEMA = _s(
 
 PRODUCTS_BY_MONTH_SCHEMA = _s(("subpartida", StringType()), ("ingest_month", StringType()))
 
+MONTH_SUMMARY_SCHEMA = _s(
+    ("n", LongType()), ("usd_sketch", BinaryType()), ("exporter_sketch", BinaryType()), ("ingest_month", StringType())
+)
+
 # Month-partitioned gold tables: name -> schema.
 GOLD_MONTH_TABLES = {
     "monthly_totals": MONTHLY_TOTALS_SCHEMA,

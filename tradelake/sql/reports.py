@@ -375,6 +375,24 @@ SELECT ingest_month, count(*) AS files, min(lag) AS first_lag_days, median(lag)
 FROM lags GROUP BY 1
 """)
 
+MONTHLY_TOTAL_REVISIONS_SQL = with_silver(f"""
+, arrivals AS (
+  SELECT file_id, date_trunc('month', arrival_ts) AS arrived FROM ({FILE_CATALOG_SQL}) WHERE counted
+), dated AS (
+  SELECT s.*, arrived FROM silver s JOIN arrivals USING (file_id)
+), calendar AS (
+  SELECT ingest_month, unnest(generate_series(min(arrived), (SELECT max(arrived) FROM dated), INTERVAL 1 MONTH)) AS as_of
+  FROM dated GROUP BY 1
+), totals AS (
+  SELECT ingest_month, as_of, count(DISTINCT file_id) AS files, count(*) AS lines, {_USD} AS total_fob_usd
+  FROM calendar JOIN dated USING (ingest_month) WHERE arrived <= as_of GROUP BY 1, 2
+)
+SELECT ingest_month, strftime(as_of, '%Y%m') AS as_of_month, files, lines, total_fob_usd,
+  CASE WHEN lag(as_of) OVER w IS NOT NULL
+    THEN round(coalesce(total_fob_usd, 0) - coalesce(lag(total_fob_usd) OVER w, 0), 4) END AS revision
+FROM totals WINDOW w AS (PARTITION BY ingest_month ORDER BY as_of)
+""")
+
 QUARANTINE_SUMMARY_SQL = f"""
 WITH texts AS (
   SELECT ingest_month, reason, raw_value, count(*) AS n FROM ({INVALID_LINES_SQL}) GROUP BY 1, 2, 3
