@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.hashing import file_digest
-from tradelake.functions.money import money_total
+from tradelake.functions.money import as_amount, money_sum, money_total
 from tradelake.functions.numbers import corrected_amount
 from tradelake.functions.text import strip_edges
 from tradelake.jobs import INCOMING_DIR, silver_lines
@@ -97,3 +97,29 @@ def corrected_product_totals(spark: SparkSession, folder: str) -> DataFrame:
     return stored.groupBy(PERIOD, "subpartida", tariff_chapter(F.col("subpartida")).alias("hs2")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("amount").isNull()).alias("unvalued_lines"), money_total(F.col("amount")).alias("total_fob")
     )
+
+
+def chapter_seasonality(products: DataFrame) -> DataFrame:
+    """How far each calendar month lies above or below the average month of each tariff chapter.
+
+    Input: the rows of :func:`corrected_product_totals`. A loaded month without lines of a chapter counts as zero for it;
+    months that were not loaded do not count. The twelve calendar months at most are gathered first, so that every chapter
+    gets a row for each.
+    """
+    calendar = F.substring(PERIOD, 5, 2).cast("int").alias("calendar_month")
+    loaded = products.select(PERIOD).distinct().groupBy(calendar).agg(F.count(F.lit(1)).alias("loaded_months")).collect()
+    totals = products.where("hs2 IS NOT NULL").groupBy("hs2", calendar).agg(money_sum(F.col("total_fob")).alias("total"))
+    chapters = totals.groupBy("hs2").agg(F.map_from_entries(F.collect_list(F.struct("calendar_month", "total"))).alias("totals"))
+    months = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.asDict().items()]) for row in loaded])
+    if not loaded:
+        months = F.lit(None).cast("array<struct<calendar_month: int, loaded_months: bigint>>")
+    rows = chapters.select("hs2", "totals", F.inline(months))
+    total = F.coalesce(as_amount(F.try_element_at("totals", F.col("calendar_month"))), F.lit(0.0))
+    means = rows.select("hs2", "calendar_month", F.col("loaded_months").cast("long"), (total / F.col("loaded_months")).alias("mean_fob"))
+    average = F.avg("mean_fob").over(Window.partitionBy("hs2"))
+    return means.withColumn("seasonal_index", F.when(average != 0, F.col("mean_fob") / average))
+
+
+def seasons_of_chapters(spark: SparkSession, folder: str) -> DataFrame:
+    """The season of each tariff chapter over the corrected product totals."""
+    return chapter_seasonality(corrected_product_totals(spark, folder))

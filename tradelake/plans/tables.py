@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -68,6 +69,15 @@ LEDGER_SCHEMA = _s(
     ("batch_id", StringType()),
 )
 
+# Every accepted delivery and what is wrong with it, for loads that take the first sound one of each name.
+JUDGED_SCHEMA = _s(
+    ("file_id", LongType()),
+    ("source_name", StringType()),
+    ("arrival_ts", TimestampNTZType()),
+    ("fault", StringType()),
+    ("ingest_month", StringType()),
+)
+
 QUALITY_SCHEMA = _s(
     ("rows", LongType()),
     ("null_valorfob", LongType()),

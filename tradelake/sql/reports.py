@@ -484,3 +484,51 @@ CORRECTED_PRODUCT_TOTALS_SQL = with_silver(r"""
 )
 SELECT ingest_month, subpartida, substr(subpartida, 1, 2) AS hs2, count(*) AS lines, count_if(amount IS NULL) AS unvalued_lines,
 """ + f"{money_total('amount')} AS total_fob FROM readings GROUP BY 1, 2")
+
+LOAD_SOUND_DELIVERIES_SQL = with_catalog(f"""
+, required AS (
+  SELECT file_id, count(DISTINCT lower(regexp_replace(header, '^\\s+|\\s+$', '', 'g'))) AS n FROM file_headers
+  WHERE lower(regexp_replace(header, '^\\s+|\\s+$', '', 'g')) IN ('nit_exportador', 'razon_social_exportador', 'pais_destino_final',
+    'subpartida', 'valor_fob_usd', 'valor_fob_pesos', 'cantidad_unidades_fisicas', 'fecha_declaracion_exportacion')
+  GROUP BY 1
+), judged AS (
+  SELECT file_id, yyyymm, source_name, arrival_ts, NOT sheets_error AND NOT header_collision AND coalesce(n, 0) = 8 AS sound
+  FROM catalog LEFT JOIN required USING (file_id) WHERE accepted
+), names AS (
+  SELECT * FROM judged QUALIFY row_number() OVER (PARTITION BY source_name ORDER BY sound DESC, arrival_ts, file_id) = 1
+), lines AS (
+  SELECT yyyymm, count(*) AS n, {money_total("usd")} AS total
+  FROM (SELECT yyyymm, {strict_number("valor_fob_usd")} AS usd FROM declaration_lines JOIN names USING (file_id) WHERE sound)
+  GROUP BY 1
+)
+SELECT yyyymm AS ingest_month, count_if(sound) AS loaded_files, count_if(NOT sound) AS held_names,
+  coalesce(any_value(n), 0) AS rows, any_value(total) AS total_fob_usd
+FROM names LEFT JOIN lines USING (yyyymm) GROUP BY 1
+""")
+
+LOAD_RECONCILIATION_SQL = with_catalog(f"""
+, lines AS (
+  SELECT file_id, count(*) AS n, {money_total("usd")} AS total
+  FROM (SELECT file_id, {strict_number("valor_fob_usd")} AS usd FROM declaration_lines) GROUP BY 1
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_name, accepted ORDER BY arrival_ts, file_id) AS delivery FROM catalog
+)
+SELECT file_id, source_name, yyyymm AS ingest_month,
+  CASE WHEN listed IS NULL THEN 'unknown_file' WHEN NOT listed THEN 'not_listed' WHEN reject_reason IS NOT NULL THEN reject_reason
+    WHEN delivery > 1 THEN 'repeated_name' WHEN sheets_error THEN 'unreadable' WHEN header_collision THEN 'header_collision'
+    WHEN n IS NULL THEN 'no_lines' ELSE 'loaded' END AS outcome,
+  coalesce(n, 0) AS lines, total AS total_fob_usd
+FROM numbered FULL JOIN lines USING (file_id)
+""")
+
+CHAPTER_SEASONALITY_SQL = f"""
+WITH products AS ({CORRECTED_PRODUCT_TOTALS_SQL}), months AS (
+  SELECT CAST(substr(ingest_month, 5, 2) AS INTEGER) AS calendar_month, count(DISTINCT ingest_month) AS loaded_months FROM products GROUP BY 1
+), totals AS (
+  SELECT hs2, CAST(substr(ingest_month, 5, 2) AS INTEGER) AS calendar_month, sum(total_fob) AS total FROM products GROUP BY 1, 2
+), means AS (
+  SELECT hs2, calendar_month, loaded_months, coalesce(total, 0) / loaded_months AS mean_fob
+  FROM (SELECT DISTINCT hs2 FROM products WHERE hs2 IS NOT NULL) CROSS JOIN months LEFT JOIN totals USING (hs2, calendar_month)
+)
+SELECT *, mean_fob / nullif(avg(mean_fob) OVER (PARTITION BY hs2), 0) AS seasonal_index FROM means
+"""
