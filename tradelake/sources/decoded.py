@@ -2,17 +2,15 @@
 
 When the loader works on a real incoming folder, the header cells and lines
 come from the delivered files themselves: the first sheet of each workbook
-and each pipe-delimited text file. Both decoders run per file on executors
-(a workbook cannot be split; a delimited file may hold quoted line breaks),
-and yield rows one at a time. The result has the same shape as the
+and each pipe-delimited text file. A workbook is decoded by one task; a large
+delimited file that is read from its path is shared by several. The result has the same shape as the
 pre-decoded tables, so every job runs unchanged on it.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
-import io
-import sys
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
@@ -22,6 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from tradelake.functions.text import normalise_header
 from tradelake.runtime import reliable_checkpoint, spread_files
 from tradelake.schema import RAW_COLUMNS
+from tradelake.sources.byte_ranges import RANGE_BYTES, delimited_rows, records
 from tradelake.sources.tables import Deliveries
 from tradelake.sources.workbook import decode_workbook, workbook_sheet_names
 
@@ -37,15 +36,6 @@ DECODED_SCHEMA = StructType(
 SHEETS, UNREADABLE = -1, -2  # row numbers of the rows that describe a file
 
 
-def _decode_delimited(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Records of a UTF-8 file; blank lines are none. Other encodings and broken quoting raise, also an open quote."""
-    csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    for number, record in enumerate(csv.reader(text, delimiter="|", quotechar='"', strict=True)):
-        if record:
-            yield number, record
-
-
 def _decode(rows: Iterable) -> Iterator[tuple]:
     from tradelake.plans.landing import read_source_chunks
 
@@ -64,17 +54,19 @@ def _decode(rows: Iterable) -> Iterator[tuple]:
                     if number is not None:
                         yield (row.file_id, number, cells)
             elif name.endswith(".csv"):
-                for number, cells in _decode_delimited(content):
-                    yield (row.file_id, number, cells)
+                for number, cells in enumerate(records(content.removeprefix(codecs.BOM_UTF8))):
+                    if cells:
+                        yield (row.file_id, number, cells)
         except (OSError, ValueError, csv.Error) as failure:
             yield (row.file_id, UNREADABLE, [str(failure)])
 
 
-def deliveries_from_files(files: DataFrame) -> Deliveries:
+def deliveries_from_files(files: DataFrame, range_bytes: int = RANGE_BYTES) -> Deliveries:
     """Header cells and lines decoded from the ``content`` of each file.
 
     ``files`` has the file-table shape (file_id, source_name, ..., content);
-    a NULL content is read from ``source_path`` by the decoding task.
+    a NULL content is read from ``source_path`` by the decoding tasks, that of a
+    delimited file in ranges of ``range_bytes``.
     The returned files carry the sheet names read from each workbook (NULL
     for an unreadable workbook and for other files). A file that fails at any
     point is among the ``unreadable`` ones and has no headers, lines or sheet
@@ -84,8 +76,12 @@ def deliveries_from_files(files: DataFrame) -> Deliveries:
     are columns that a file lacks.
     """
     spark = files.sparkSession
+    by_range = F.col("content").isNull() & F.coalesce(F.lower("source_name").endswith(".csv"), F.lit(False))
+    whole = spread_files(files.where(~by_range).select("file_id", "source_name", "source_path", "content"))
     decoded_all = reliable_checkpoint(
-        spark.createDataFrame(spread_files(files.select("file_id", "source_name", "source_path", "content")).rdd.mapPartitions(_decode), DECODED_SCHEMA)
+        spark.createDataFrame(whole.rdd.mapPartitions(_decode), DECODED_SCHEMA).union(
+            delimited_rows(files.where(by_range), DECODED_SCHEMA, UNREADABLE, range_bytes)
+        )
     )
     unreadable = decoded_all.where(F.col("row_number") == UNREADABLE).select("file_id").distinct()
     decoded_all = decoded_all.join(unreadable, "file_id", "left_anti")
