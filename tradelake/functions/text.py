@@ -83,18 +83,32 @@ def exporter_id_key(raw_id: Column) -> Column:
     return F.when(F.coalesce(trimmed, F.lit("")) != F.lit(""), keyed)
 
 
-def _name_key_text(name: str | None) -> str | None:
-    if name is None:
+def _plain_text(text: str | None) -> str | None:
+    if text is None:
         return None
-    text = unicodedata.normalize("NFC", name).upper().replace(".", "")
-    text = " ".join(text.split())
-    return text or None
+    return " ".join(unicodedata.normalize("NFC", text).upper().split()) or None
+
+
+def _name_key_text(name: str | None) -> str | None:
+    return None if name is None else _plain_text(name.replace(".", ""))
 
 
 def _name_keys(names: pd.Series) -> pd.Series:
     return names.map(_name_key_text, na_action="ignore")
 
 
+def _plain_texts(texts: pd.Series) -> pd.Series:
+    return texts.map(_plain_text, na_action="ignore")
+
+
+def plain_text_key(text: Column) -> Column:
+    """Matching key of a text: Unicode NFC, upper case, white-space runs collapsed, trimmed; NULL when nothing is left.
+
+    Runs in Python like :func:`exporter_name_key`, so apply it to grouped rows.
+    """
+    return pandas_udf(_plain_texts, "string")(text)
+
+
 def exporter_name_key(name: Column) -> Column:
     """Matching key of an exporter name: Unicode NFC, upper case, dots removed,
     white-space runs collapsed, trimmed; NULL when nothing is left.

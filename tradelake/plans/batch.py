@@ -253,19 +253,20 @@ def reload_month(deliveries: Deliveries, lake: Lake, incoming_dir: str, month: s
     refresh_gold(silver_month, lake, [month], run_ts)
 
 
-def merge_exporter_month(stored: DataFrame, silver: DataFrame, month: str) -> DataFrame:
-    """Merge one silver month into a stored exporter dimension (upsert).
+def merge_exporter_month(stored: DataFrame, names: DataFrame, month: str) -> DataFrame:
+    """Merge one month into a stored exporter dimension (upsert).
 
-    ``stored`` has nit_exportador, razon_social_exportador and name_month
+    ``names`` holds the raw ids and names of every month, such as the exporter totals per month, which a load keeps
+    current; silver is not read. ``stored`` has nit_exportador, razon_social_exportador and name_month
     (the month the name came from). Only ids present in ``month`` change:
     the month's greatest non-NULL name wins when its month is not earlier
     than the stored one, so re-merging a month (after a reload) replaces
     what it supplied before. An id whose stored name came from ``month`` but
-    which the month no longer names is recomputed from all silver months, and
+    which the month no longer names is recomputed from all months, and
     so is an id without a name that the month no longer has.
     Ids are matched NULL-safely: a NULL id is a dimension row of its own.
     """
-    month_rows = silver.where(F.col(PERIOD) == month)
+    month_rows = names.where(F.col(PERIOD) == month)
     candidate = marts.dim_exporter_with_month(month_rows).select(
         F.col("nit_exportador").alias("c_nit"),
         F.col("razon_social_exportador").alias("c_name"),
@@ -291,6 +292,6 @@ def merge_exporter_month(stored: DataFrame, silver: DataFrame, month: str) -> Da
     )
     stale_ids = merged.where("_stale").select("nit_exportador")
     recomputed = marts.dim_exporter_with_month(
-        silver.join(stale_ids, silver["nit_exportador"].eqNullSafe(stale_ids["nit_exportador"]), "left_semi")
+        names.join(stale_ids, names["nit_exportador"].eqNullSafe(stale_ids["nit_exportador"]), "left_semi")
     )
     return merged.where(~F.col("_stale")).drop("_stale").unionByName(recomputed)

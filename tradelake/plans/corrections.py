@@ -74,14 +74,19 @@ def load_skipping_known_content(spark: SparkSession, folder: str) -> DataFrame:
     return content_report(spark, lake)
 
 
+def tariff_code(subheading: F.Column) -> F.Column:
+    """The tariff code without a trailing '.0', and with the leading zero that workbooks lose."""
+    code = F.regexp_replace(strip_edges(subheading), r"[.]0$", "")
+    return F.when(code.rlike("^[0-9]{9}$"), F.concat(F.lit("0"), code)).otherwise(code)
+
+
 def corrected_lines(silver: DataFrame) -> DataFrame:
     """Silver lines with one reading of the amount, and tariff codes with their lost leading zero put back."""
-    code = F.regexp_replace(strip_edges(F.col("subpartida")), r"[.]0$", "")
     return silver.select(
         "file_id",
         PERIOD,
         "row_hash",
-        F.when(code.rlike("^[0-9]{9}$"), F.concat(F.lit("0"), code)).otherwise(code).alias("subpartida"),
+        tariff_code(F.col("subpartida")).alias("subpartida"),
         "valor_fob_usd",
         corrected_amount(F.col("valor_fob_usd")).alias("amount"),
     )

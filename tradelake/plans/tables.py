@@ -117,6 +117,19 @@ MONTH_SUMMARY_SCHEMA = _s(
     ("n", LongType()), ("usd_sketch", BinaryType()), ("exporter_sketch", BinaryType()), ("ingest_month", StringType())
 )
 
+# A name that an exporter id carried, with the months in which it did.
+NAME_SPANS_SCHEMA = _s(("id_key", StringType()), ("name_key", StringType()), ("months", ArrayType(StringType())))
+
+MEMBERS_SCHEMA = _s(("key", LongType()), ("member", StringType()))
+DASHBOARD_FACTS_SCHEMA = _s(
+    ("exporter_key", LongType()),
+    ("product_key", LongType()),
+    ("country_key", LongType()),
+    ("lines", LongType()),
+    ("total_fob", DoubleType()),
+    ("ingest_month", StringType()),
+)
+
 # Month-partitioned gold tables: name -> schema.
 GOLD_MONTH_TABLES = {
     "monthly_totals": MONTHLY_TOTALS_SCHEMA,
