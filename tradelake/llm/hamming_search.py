@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.batches import small_batches
-from tradelake.runtime import reliable_checkpoint
+from tradelake.runtime import reliable_checkpoint, shuffle_partitions
 
 SEGMENTS, WIDTH = 4, 16
+TASK_ROWS = 10_000  # fewer codes are not worth a task of their own
 FOUND = "query_id long, vec_id long, distance long"
 
 
@@ -88,7 +89,8 @@ def nearest_codes(
     ``query_id``, ``rank``, ``vec_id``, ``distance`` in bits; ties go to the smaller id, a query's own id takes no part.
 
     The codes are dealt evenly to tasks, which index them in shards of at most
-    ``shard_rows`` and answer all queries; the best of all shards are merged.
+    ``shard_rows`` and answer all queries; the best of all shards are merged. The number of tasks
+    follows the number of codes.
     Queries go to the tasks in blocks of at most about ``query_block`` rows of 16
     bytes, and the driver holds one block at a time. Of equal codes only the k + 1 smallest ids can be among the nearest, so the others
     are left out of the index. Rows without a code or id take no part; with fewer rows than
@@ -98,7 +100,10 @@ def nearest_codes(
     copies = Window.partitionBy("code").orderBy("vec_id")
     rows = codes.where(valid).select("vec_id", "code").distinct()
     indexed = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    dealt = reliable_checkpoint(indexed.select("vec_id", "code").repartition("vec_id"))
+    index = reliable_checkpoint(indexed.select("vec_id", "code"))
+    rows_held = index.count()
+    tasks = max(-(-rows_held // shard_rows), min(shuffle_partitions(index.sparkSession), -(-rows_held // TASK_ROWS)), 1)
+    dealt = reliable_checkpoint(index.repartition(tasks, "vec_id"))
     asked = reliable_checkpoint(queries.where(valid).select("vec_id", "code").distinct())
     blocks = -(-asked.count() // query_block)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks)))
