@@ -13,10 +13,19 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.numbers import lenient_amount, lenient_tokens
 from tradelake.operators import analyses
+from tradelake.operators.silver import concatenated_amount_rows, lenient_lines
 from tradelake.plans.storage import Lake, load_gold_tables, path_exists, read_table
 from tradelake.plans.tables import SILVER_SCHEMA
 
 
+def store_concatenated_amounts(spark: SparkSession, lake: Lake) -> str:
+    """Write the silver lines whose USD text holds more than one number, per month; return where."""
+    path = lake.gold("concatenated_amounts")
+    rows = concatenated_amount_rows(lenient_lines(read_table(spark, lake.silver, SILVER_SCHEMA)))
+    rows.write.mode("overwrite").partitionBy("ingest_month").parquet(path)
+    return path
+
+
 def lake_analyses(spark: SparkSession, lake: Lake) -> dict[str, DataFrame | None]:
     gold = load_gold_tables(spark, lake)
     exporter_month, destination_month, monthly = (
