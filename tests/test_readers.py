@@ -90,3 +90,13 @@ def test_large_ids_keep_their_digits(spark, text, label):
 
 def test_a_tiny_number_is_not_zero(spark):
     assert spark.createDataFrame([("1e-20",)], "x string").select(exporter_id_label(F.col("x"))).first()[0] != "0"
+
+
+def test_usual_and_unusual_rows_of_a_sheet_keep_their_order(tmp_path):
+    rows = (
+        '<row r="1"><c r="B1" t="str"><v>a &amp; b</v></c></row><row r="2"><c r="A2" t="inlineStr"><is><t>c</t></is></c></row>'
+        '<row r="3"><c r="A3"><v>1.50</v></c><c r="C3" t="b"><v>1</v></c></row><row r="4"><c r="A4"><f>1+1</f><v>2</v></c></row>'
+    )
+    for text, first in ((rows, "a & b"), (rows.replace("&amp;", "&#38;"), "a & b"), (f"<!-- <row r=\"9\"></row> -->{rows}", "a & b")):
+        found = [row[3:5] for row in decode_workbook("x", workbook(tmp_path / "a.xlsx", text), True, None) if row[3] is not None]
+        assert found == [(0, [None, first]), (1, ["c"]), (2, ["1.5", None, "TRUE"]), (3, ["2"])]
