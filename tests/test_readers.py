@@ -10,7 +10,7 @@ from tradelake.operators.components import connected_components
 from tradelake.operators.exporters import new_exporters_by_month
 from tradelake.runtime import spread_files
 from tradelake.sources.decoded import deliveries_from_files
-from tradelake.sources.workbook import decode_workbook
+from tradelake.sources.workbook import decode_workbook, scan_workbooks, workbook_rows
 
 FILES = "file_id long, source_name string, source_path string, content binary, sheet_names array<string>"
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -92,6 +92,29 @@ def test_a_tiny_number_is_not_zero(spark):
     assert spark.createDataFrame([("1e-20",)], "x string").select(exporter_id_label(F.col("x"))).first()[0] != "0"
 
 
+def _counted_workbooks(spark, tmp_path, rows: str):
+    """Two equal workbooks, and a counter of how often one of them is read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(book: tuple) -> tuple:
+        read.add(1)
+        return book
+
+    content = workbook(tmp_path / "a.xlsx", rows)
+    books = spark.sparkContext.parallelize([("a.xlsx", content), ("b.xlsx", content)], 2).map(seen)
+    return spark.createDataFrame(books, "path string, content binary"), read
+
+
+ROWS = '<row r="1"><c r="A1" t="str"><v> Aduana </v></c></row><row r="2"><c r="A2"><v>7</v></c></row>'
+
+
+def test_a_scan_decodes_each_workbook_once(spark, tmp_path):
+    books, read = _counted_workbooks(spark, tmp_path, ROWS)
+    found = scan_workbooks(workbook_rows(books)).select("source_name", "row_number", "aduana", "subpartida").collect()
+    assert sorted(map(tuple, found)) == [("a.xlsx", 1, "7", None), ("b.xlsx", 1, "7", None)]
+    assert read.value == 2
+
+
 def test_usual_and_unusual_rows_of_a_sheet_keep_their_order(tmp_path):
     rows = (
         '<row r="1"><c r="B1" t="str"><v>a &amp; b</v></c></row><row r="2"><c r="A2" t="inlineStr"><is><t>c</t></is></c></row>'
