@@ -10,7 +10,7 @@ from tradelake.operators.components import connected_components
 from tradelake.operators.exporters import new_exporters_by_month
 from tradelake.runtime import spread_files
 from tradelake.sources.decoded import deliveries_from_files
-from tradelake.sources.workbook import decode_workbook, scan_workbooks, workbook_rows
+from tradelake.sources.workbook import decode_workbook, scan_workbooks, workbook_rows, write_sheet_samples
 
 FILES = "file_id long, source_name string, source_path string, content binary, sheet_names array<string>"
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -115,6 +115,13 @@ def test_a_scan_decodes_each_workbook_once(spark, tmp_path):
     assert read.value == 2
 
 
+def test_samples_decode_each_workbook_once(spark, tmp_path):
+    books, read = _counted_workbooks(spark, tmp_path, ROWS)
+    index = write_sheet_samples(books, f"{tmp_path}/samples").collect()
+    assert sorted((row.workbook, row.sample_rows) for row in index) == [("a.xlsx", 1), ("b.xlsx", 1)]
+    assert read.value == 2
+
+
 def test_usual_and_unusual_rows_of_a_sheet_keep_their_order(tmp_path):
     rows = (
         '<row r="1"><c r="B1" t="str"><v>a &amp; b</v></c></row><row r="2"><c r="A2" t="inlineStr"><is><t>c</t></is></c></row>'
