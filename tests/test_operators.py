@@ -116,3 +116,25 @@ def test_cluster_totals_sum_spelling_variants(spark):
     clusters = exporters.exporter_identity_clusters(silver)
     got = {r.cluster_id: (r.ids_seen, r.total_fob) for r in exporters.exporter_cluster_month_totals(silver, clusters).collect()}
     assert got == {"1": (2, 16.0), "3": (1, 2.0), None: (0, 7.0)}
+
+
+def test_subtotals_share_lines_out_to_as_many_tasks_as_they_need(spark):
+    """Made-up lines. All lines of an exporter are in one partition, and the number of partitions follows the lines."""
+    rng = random.Random(5)
+    values = [("202401", "202402", None), ("0101", "0201", "0202", None), ("PE", "EC", None), ("1", "2", "3", "", None)]
+    rows = [tuple(map(rng.choice, values)) + (float(i),) for i in range(400)]
+    silver = spark.createDataFrame(
+        rows, "ingest_month string, subpartida string, pais_destino_final string, nit_exportador string, valor_fob_usd_num double"
+    )
+    cubed = marts.trade_subtotals(silver, lines_per_task=10)
+    assert ", 40), REPARTITION_BY_NUM" in cubed._jdf.queryExecution().executedPlan().toString()
+    want = defaultdict(lambda: [0, set(), 0.0])
+    for month, code, destination, nit, usd in rows:
+        for level in range(8):
+            group = [v if level >> b & 1 else None for b, v in enumerate((month, code and code[:2], destination))]
+            names = "+".join(n for b, n in enumerate(("month", "hs2", "destination")) if level >> b & 1) or "total"
+            found = want[names, *group]
+            found[0] += 1
+            found[1] |= {nit} - {"", None}
+            found[2] += usd
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in cubed.collect()} == {k: (n, len(ids), total) for k, (n, ids, total) in want.items()}
