@@ -39,3 +39,11 @@ def test_streamed_reports_after_a_stop(spark, data_root, scratch, table):
     totals = month_reports.current_monthly_totals(spark, f"{scratch}/state")
     assert not compare(totals, con, STREAMING_MONTHLY_TOTALS_SQL)
     assert not compare(month_reports.current_quality_report(spark, f"{scratch}/state"), con, QUALITY_CHECKS_SQL)
+
+
+def test_header_cells_are_judged_once_a_file(spark, sf01):
+    lines = month_reports.delivered_lines(read_deliveries(spark, sf01)).where("is_line").coalesce(1)
+    partial = month_reports._measured(lines, 3).mapInArrow(month_reports._add_up(3), month_reports.PARTIAL)
+    kept = partial.agg(F.count("header_cells").alias("cells"), F.sum("rows").alias("lines")).first()
+    files = lines.select("file_id").distinct().count()
+    assert kept.lines == lines.count() and kept.cells < 3 * files * (2 + kept.lines // 10_000)
