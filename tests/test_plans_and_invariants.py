@@ -9,6 +9,7 @@ from tradelake.plans import batch
 from tradelake.plans.storage import load_gold_tables, read_month, scratch_lake
 from tradelake.plans.tables import SILVER_SCHEMA
 from tradelake.sources.tables import read_deliveries
+from tradelake.streaming.month_reports import delivered_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "MapInArrow")
 
@@ -84,3 +85,14 @@ def test_silver_rows_equal_lines_of_counted_files(spark, sf01):
     d = read_deliveries(spark, sf01)
     counted = jobs._catalog(d).where("counted").select("file_id")
     assert jobs.silver_lines(spark, sf01).count() == d.lines.join(counted, "file_id").count()
+
+
+def test_delivered_lines_stay_where_they_are(spark, sf01):
+    """However large the lines are, what is known of their files is sent to them."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(delivered_lines(read_deliveries(spark, sf01)).where("is_line"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
