@@ -141,6 +141,14 @@ def test_unigram_pieces_equal_the_tokenizer_libraries(spark, documents):
     assert own.count_of(whole) == len(own.ids_of(whole))
 
 
+def test_remembered_words_stay_few():
+    with open(PIECES, "rb") as file:
+        own = UnigramVocabulary(file.read())
+    for start in range(0, 400_000, 1000):  # made-up words
+        own.encode(" ".join(map(str, range(start, start + 1000))))
+    assert len(own._ids) <= 301_000
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     if not words:

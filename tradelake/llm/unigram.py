@@ -32,7 +32,7 @@ class UnigramVocabulary:
     to about ``memory`` words are remembered.
     """
 
-    def __init__(self, model: bytes, memory: int = 1_000_000):
+    def __init__(self, model: bytes, memory: int = 300_000):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         p, size = self.processor, self.processor.get_piece_size()
         self.pieces = [p.id_to_piece(i) for i in range(size)]
