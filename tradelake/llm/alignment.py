@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradelake.llm.batches import forget_rarest, process_memory, small_batches, texts_of
-from tradelake.llm.byte_bpe import read_tokenizer
+from tradelake.llm.byte_bpe import byte_alphabet, read_tokenizer
 from tradelake.runtime import checkpoint_dir, reliable_checkpoint
 
 SPACE = "▁"
@@ -38,14 +38,6 @@ class LinkFormat(NamedTuple):
     dtype: str
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others in order
-    from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 def shared_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """The smallest groups of tokens that cover the same bytes, as ranges (first a, end a, first b, end b) in order.
 
