@@ -50,7 +50,7 @@ def load_new_content(d: Deliveries, lake: Lake, incoming_dir: str) -> None:
     months = [row[0] for row in entries.select(PERIOD).distinct().collect()]
     files = known.where(F.col(PERIOD).isin(months)).union(entries).where("loaded").select("file_id", PERIOD)
     lines = clean_lines(d.lines.join(broadcast_if_small(files), "file_id")).select(*SILVER_COLUMNS)
-    replace_months(spark, lines, lake.silver, SILVER_SCHEMA, months)
+    replace_months(spark, lines, lake.silver, SILVER_SCHEMA, months, gather=False)
     entries.write.mode("append").parquet(f"{lake.root}/processed")
 
 

@@ -84,7 +84,7 @@ JOIN dashboard_country c ON f.country_key = c.key
 def dashboard_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Build the tables in two loads, the later half of the months first; return the facts with their members."""
     lake = scratch_lake(spark, "dashboard")
-    months = sorted(write_months(silver_lines(spark, folder), lake.silver))
+    months = sorted(write_months(silver_lines(spark, folder), lake.silver, gather=False))
     silver = read_table(spark, lake.silver, SILVER_SCHEMA)
     middle = len(months) // 2
     for loaded in (months[middle:], months[:middle]):

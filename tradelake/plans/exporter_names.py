@@ -58,7 +58,7 @@ def exporter_name_history(spark: SparkSession, folder: str) -> DataFrame:
     Every version is stored, and the next merge reads it back.
     """
     lake = scratch_lake(spark, "names")
-    months = sorted(write_months(silver_lines(spark, folder), lake.silver))
+    months = sorted(write_months(silver_lines(spark, folder), lake.silver, gather=False))
     silver = read_table(spark, lake.silver, SILVER_SCHEMA)
     middle = len(months) // 2
     history = spark.createDataFrame([], NAME_SPANS_SCHEMA)

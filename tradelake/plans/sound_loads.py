@@ -64,7 +64,7 @@ def load_sound_files(d: Deliveries, lake: Lake, incoming_dir: str) -> None:
     months = [row[0] for row in new.select(PERIOD).distinct().collect()]
     files = sound_files(known.where(F.col(PERIOD).isin(months)).unionByName(new))
     lines = clean_lines(d.lines.join(broadcast_if_small(files), "file_id")).select(*SILVER_COLUMNS)
-    replace_months(spark, lines, lake.silver, SILVER_SCHEMA, months)
+    replace_months(spark, lines, lake.silver, SILVER_SCHEMA, months, gather=False)
     new.write.mode("append").parquet(f"{lake.root}/judged")
 
 
